@@ -12,6 +12,7 @@ quarantine. The raw value of a good message never crosses a shuffle.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -35,7 +36,8 @@ class LoadTarget:
     keeps (others reach the table as NULL); ``sep`` joins a struct and its fields when
     flattening. ``on_error="fail"`` stops the load on the first rejected message,
     ``"quarantine"`` writes rejected messages to ``quarantine`` and carries on.
-    ``with_coordinates`` keeps ``topic, partition, offset`` in front of the table columns.
+    ``carry`` lists message columns (coordinates, message time) kept in front of the table
+    columns.
     """
 
     table: str
@@ -45,7 +47,7 @@ class LoadTarget:
     keep: Sequence[str] = field(default_factory=lambda: list(KEPT_FIELDS))
     sep: str = "_"
     on_error: str = "quarantine"
-    with_coordinates: bool = False
+    carry: Sequence[str] = ()
     schema: StructType = RECORD
 
     def check(self) -> None:
@@ -71,7 +73,7 @@ def prepare(messages: DataFrame, target: LoadTarget, at_millis: int | None = Non
 def table_rows(prepared: DataFrame, target: LoadTarget) -> DataFrame:
     """Rows for the table from the prepared messages whose verdict is ok."""
     good = prepared.where(F.col("verdict") == "ok")
-    carry = list(COORDINATES) if target.with_coordinates else []
+    carry = list(target.carry)
     projected = transforms.project(good, target.keep, target.schema, carry=[*carry, STAMP_COLUMN])
     flat = transforms.flatten(projected, sep=target.sep)
     return targets.conform(flat, target.columns, carry=carry)
@@ -105,3 +107,26 @@ def load(messages: DataFrame, target: LoadTarget, at_millis: int | None = None)
     """Batch load of a whole topic into the target table (one batch)."""
     target.check()
     write_batch(prepare(messages, target, at_millis), target, 0)
+
+
+def load_with_restarts(
+    messages: DataFrame,
+    target: LoadTarget,
+    restarts: int = 3,
+    delay_s: float = 10.0,
+    at_millis: int | None = None,
+) -> None:
+    """:func:`load`, started again after a failure up to ``restarts`` times, ``delay_s`` apart.
+
+    A failed attempt commits nothing, and the batch is keyed, so an attempt after a
+    partial failure neither loses nor repeats rows. The last failure is raised.
+    """
+    target.check()
+    for attempt in range(restarts + 1):
+        try:
+            load(messages, target, at_millis)
+            return
+        except Exception:
+            if attempt == restarts:
+                raise
+            time.sleep(delay_s)

@@ -12,8 +12,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicland.schemas import MESSAGE
+from topicland.sources import tables
 
 # Client settings of an IAM-authenticated, encrypted cluster (SASL over TLS).
 AUTHENTICATED_OPTIONS = {
@@ -97,3 +99,34 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): re-fetched copies are equal in every column."""
     return df.distinct()
 
+
+
+# Columns of a published message: no key, the encoded value, the topic.
+PUBLISHED_SCHEMA = "key binary, value binary, topic string"
+
+
+def as_messages(encoded: DataFrame, topic: str, value: str = "value") -> DataFrame:
+    """Keyless messages for ``topic`` from a column of encoded text."""
+    return encoded.select(
+        F.lit(None).cast("binary").alias("key"), F.col(value).cast("binary").alias("value"), F.lit(topic).alias("topic")
+    )
+
+
+def publish(
+    messages: DataFrame,
+    fmt: str = "parquet",
+    path: str | None = None,
+    options: dict[str, str] | None = None,
+    load: str = "publish",
+    batch: int = 0,
+) -> None:
+    """Write messages (``key, value, topic``) to a topic.
+
+    ``fmt="kafka"`` produces to a broker (at-least-once: a retried task may repeat a
+    message); any other format appends them to a topic table at ``path`` as one keyed
+    batch, written once.
+    """
+    if fmt == "kafka":
+        messages.write.format("kafka").options(**(options or {})).save()
+    else:
+        tables.append_batch(messages, path, load, batch)
