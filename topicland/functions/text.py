@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC form (Spark SQL has no normalization function); Arrow-batched."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
