@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from topicland.functions.time import utc_day
-from topicland.operators import records, targets, transforms
+from topicland.operators import joins, records, targets, transforms
 from topicland.plans import pipeline
 from topicland.plans.reports import read_messages, read_table
 from topicland.schemas import COORDINATES, ENRICHED, MESSAGE, RECORD, STAMP_COLUMN
@@ -165,7 +165,7 @@ def resume_from_committed_offsets(spark: SparkSession, sf_dir: str, group: str =
 
     messages = read_messages(spark, sf_dir)
     offsets = messages.select(*COORDINATES).distinct()
-    starts = commits.resume_points(offsets, read_table(spark, sf_dir, "committed_offsets"), group)
+    starts = joins.broadcast_if_small(commits.resume_points(offsets, read_table(spark, sf_dir, "committed_offsets"), group))
     pending = messages.join(starts, on=["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
     pending = pending.drop("start_offset")
     run = workspace.new_run(spark, "resume_from_committed_offsets")

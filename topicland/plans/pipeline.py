@@ -65,6 +65,8 @@ def prepare(messages: DataFrame, target: LoadTarget, at_millis: int | None = Non
     """Per-message columns of the load: coordinates, time, verdict, raw value if rejected, record, stamp."""
     keep = [*COORDINATES, "timestamp"]
     df = records.classify(messages, keep=keep, schema=target.schema, defaults=RECORD_DEFAULTS, raw_if_rejected=True)
+    dropped = [f.name for f in target.schema.fields if f.name not in target.keep]
+    df = df.drop(*dropped)
     if target.on_error == "fail":
         df = records.fail_on_rejected(df)
     return transforms.stamp(df, STAMP_COLUMN, at_millis)
@@ -74,7 +76,11 @@ def table_rows(prepared: DataFrame, target: LoadTarget) -> DataFrame:
     """Rows for the table from the prepared messages whose verdict is ok."""
     good = prepared.where(F.col("verdict") == "ok")
     carry = list(target.carry)
-    projected = transforms.project(good, target.keep, target.schema, carry=[*carry, STAMP_COLUMN])
+    record = [f.name for f in target.schema.fields]
+    present = good if all(c in good.columns for c in record) else good.select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields if f.name not in good.columns]
+    )
+    projected = transforms.project(present, target.keep, target.schema, carry=[*carry, STAMP_COLUMN])
     flat = transforms.flatten(projected, sep=target.sep)
     return targets.conform(flat, target.columns, carry=carry)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from topicland.functions import json_rules as J
 from topicland.functions.text import unify_label, unify_name
 from topicland.functions.time import utc_day, utc_day_of_millis, utc_hour
-from topicland.operators import commits, records, sequence
+from topicland.operators import commits, joins, records, sequence
 from topicland.schemas import COORDINATES, META, RECORD, REJECTED
 from topicland.sources import topic
 
@@ -182,10 +182,17 @@ def schema_version_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def error_code_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Occurrences of each error text in the producers' lists, and messages holding it."""
-    good = _good(spark, sf_dir).select(*COORDINATES, F.explode("ase_internal.errors").alias("error"))
-    per_message = good.where(F.col("error").isNotNull()).groupBy(*COORDINATES, "error").agg(F.count(F.lit(1)).alias("n"))
-    return per_message.groupBy("error").agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("messages"))
+    """Occurrences of each error text in the producers' lists, and messages holding it.
+
+    Each message contributes one row per distinct error with its count in the list, so a
+    single aggregation (combined on the map side) gives both figures.
+    """
+    errors = F.filter(F.col("ase_internal.errors"), lambda e: e.isNotNull())
+    per_error = F.transform(
+        F.array_distinct(errors), lambda e: F.struct(e.alias("error"), F.size(F.filter(errors, lambda x: x == e)).alias("n"))
+    )
+    rows = _good(spark, sf_dir).select(F.inline(per_error))
+    return rows.groupBy("error").agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("messages"))
 
 
 def invalid_share_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -352,6 +359,7 @@ def partition_watermarks(spark: SparkSession, sf_dir: str, delay_seconds: int =
         F.max("timestamp").alias("max_event_time"),
     )
     ends = ends.withColumn("watermark", F.col("max_event_time") - F.expr(f"INTERVAL {delay_seconds} SECONDS"))
+    ends = joins.broadcast_if_small(ends)
     behind = rows.join(ends.select(*PARTITION, "watermark"), on=PARTITION).groupBy(*PARTITION).agg(
         F.count_if(F.col("timestamp") < F.col("watermark")).alias("behind")
     )
