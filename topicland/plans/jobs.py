@@ -262,7 +262,7 @@ def watermark_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_target(spark, target)
 
 
-def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: int = 4) -> DataFrame:
+def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: int = 16) -> DataFrame:
     """Bounded ``availableNow`` runs from one checkpoint until a run finds nothing new.
 
     The topic is replayed from its day archive, at most ``files_per_batch`` files per
@@ -348,12 +348,16 @@ def multi_target_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed.unionByName(out)
 
 
-def windowed_counts_with_watermark(spark: SparkSession, sf_dir: str, files_per_batch: int = 8) -> DataFrame:
+def windowed_counts_with_watermark(
+    spark: SparkSession, sf_dir: str, files_per_batch: int = 16, state_partitions: int | None = None
+) -> DataFrame:
     """Streaming one-minute event-time counts per planet, finalized by the 20 s watermark.
 
     The topic is replayed from its day archive in several micro-batches; copies within the
     watermark are dropped, and rows later than the watermark are dropped by the windowed
-    aggregation, as a stateful streaming count must.
+    aggregation, as a stateful streaming count must. ``state_partitions`` (default: the
+    cluster's parallelism) fixes the number of state-store partitions when the query first
+    starts; the checkpoint keeps it for later runs.
     """
     run = workspace.new_run(spark, "windowed_counts_with_watermark")
     archive = f"{run}/archive"
@@ -372,13 +376,19 @@ def windowed_counts_with_watermark(spark: SparkSession, sf_dir: str, files_per_b
     def write(batch: DataFrame, batch_id: int) -> None:
         tables.append_batch(batch, out, "counts", int(batch_id))
 
-    query = (
-        rows.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{run}/checkpoint")
-        .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
-    )
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (
+            rows.writeStream.outputMode("append")
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .foreachBatch(write)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     runner.drain(query)
     schema = "window_start timestamp, window_end timestamp, planet string, messages bigint"
     return tables.read_table(spark, out, ddl_schema(spark, schema))
