@@ -287,23 +287,36 @@ def event_time_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
 def volume_anomaly_detection(spark: SparkSession, sf_dir: str, threshold: float = 3.5) -> DataFrame:
     """Hours whose message count departs from the partition's normal hourly volume.
 
-    Normal is learned per partition as the median hourly count over the hours it has
-    messages, with the median absolute deviation as spread (robust to the anomalies
-    themselves). ``score`` is the robust z-score; hours beyond ``threshold`` are flagged.
-    Hours inside a partition's active span that have no message count as 0.
+    Normal is learned per partition over its active span (the hours between the 1st and
+    99th percentile of its message times, so a few very late messages do not stretch it),
+    with hours of no message inside the span counted as 0: the median hourly count, and the
+    median absolute deviation as spread. ``score`` is the robust z-score of every hour with
+    messages and every empty hour of the span; hours beyond ``threshold`` are flagged.
     """
     distinct = read_messages(spark, sf_dir).select(*COORDINATES, "timestamp").distinct()
     hourly = distinct.groupBy(*PARTITION, utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    span = hourly.groupBy(*PARTITION).agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
+    seconds = F.unix_seconds("timestamp")
+    span = distinct.groupBy(*PARTITION).agg(F.percentile_approx(seconds, [0.01, 0.99], 10_000).alias("q"))
+    span = span.select(
+        *PARTITION,
+        utc_hour(F.timestamp_seconds(F.col("q")[0])).alias("lo"),
+        utc_hour(F.timestamp_seconds(F.col("q")[1])).alias("hi"),
+    )
     hours = span.select(*PARTITION, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    full = hours.join(hourly, on=[*PARTITION, "hour"], how="left").fillna(0, subset=["messages"])
-    median = full.groupBy(*PARTITION).agg(F.median("messages").alias("expected"))
-    with_dev = full.join(median, on=PARTITION).withColumn("dev", F.abs(F.col("messages") - F.col("expected")))
-    mad = with_dev.groupBy(*PARTITION).agg(F.median("dev").alias("mad"))
-    scored = with_dev.join(mad, on=PARTITION).withColumn(
-        "score", (F.col("messages") - F.col("expected")) / F.greatest(F.col("mad") * 1.4826, F.lit(1.0))
+    in_span = hours.join(hourly, on=[*PARTITION, "hour"], how="left").fillna(0, subset=["messages"])
+    normal = in_span.groupBy(*PARTITION).agg(F.median("messages").alias("expected"))
+    spread = (
+        in_span.join(normal, on=PARTITION)
+        .groupBy(*PARTITION)
+        .agg(F.median(F.abs(F.col("messages") - F.col("expected"))).alias("mad"))
+    )
+    scored = (
+        in_span.unionByName(hourly)
+        .distinct()
+        .join(normal.join(spread, on=PARTITION), on=PARTITION)
+        .withColumn("score", (F.col("messages") - F.col("expected")) / F.greatest(F.col("mad") * 1.4826, F.lit(1.0)))
     )
     return scored.select(
         *PARTITION,
