@@ -6,7 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-import reference_rules as R
+import brute_force_rules as R
 from messages_util import messages_df
 from topicland.operators import records
 

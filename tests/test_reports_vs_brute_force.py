@@ -8,7 +8,7 @@ import unicodedata
 import duckdb
 import pytest
 
-import reference_rules as R
+import brute_force_rules as R
 from topicland.plans import jobs, reports
 
 REJECTED = ("empty", "malformed", "unknown_field", "type_mismatch")

@@ -1,4 +1,4 @@
-"""Reports whose result SQL can state, compared with their reference SQL run by DuckDB."""
+"""Reports whose result SQL can state, compared with the SQL statement of each, run by DuckDB."""
 
 import datetime
 import decimal
@@ -39,7 +39,7 @@ def _duck(folder):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
+def test_matches_its_sql_on_odd_tables(spark, odd_dir, name):
     query = getattr(reports, name, None) or getattr(jobs, name)
     expected = _rows(_duck(odd_dir).execute((SQL_DIR / f"{name}.sql").read_text()).fetchall())
     assert _rows(query(spark, odd_dir).collect()) == expected
