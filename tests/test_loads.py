@@ -107,3 +107,26 @@ def test_resumable_runner_raises_after_the_last_restart(spark, small_dir):
 
     with pytest.raises(Exception):
         runner.run_resumable(start, restarts=1, delay_s=0)
+
+
+def test_copies_in_later_micro_batches_land_once(spark, tmp_path_factory):
+    from messages_util import messages_df
+    from topicland.operators import targets
+    from topicland.sources import topic
+
+    base = str(tmp_path_factory.mktemp("stream"))
+    values = ['{"name":"a%d"}' % i for i in range(6)]
+    messages_df(spark, values).write.parquet(f"{base}/src/first")
+    messages_df(spark, values[3:] + ['{"name":"z"}'], first_offset=3).write.parquet(f"{base}/src/second")
+    target = pipeline.LoadTarget(
+        table=f"{base}/table",
+        columns=[targets.TableColumn("name", "STRING", True)],
+        load="l",
+        quarantine=f"{base}/quarantine",
+        carry=["topic", "partition", "offset"],
+    )
+    options = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"}
+    source = topic.read_topic(spark, fmt="parquet", path=f"{base}/src", options=options, streaming=True)
+    runner.drain(runner.start_load(source, target, f"{base}/checkpoint", available_now=True))
+    rows = sorted((r.offset, r.name) for r in jobs.read_target(spark, target).collect())
+    assert rows == [(i, f"a{i}") for i in range(6)] + [(6, "z")]

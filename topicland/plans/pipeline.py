@@ -26,6 +26,7 @@ from topicland.schemas import COORDINATES, KEPT_FIELDS, RECORD, RECORD_DEFAULTS,
 from topicland.sources import tables
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "verdict"]
+_COORDINATE_SCHEMA = "topic string, partition int, offset bigint"
 
 
 @dataclass
@@ -37,7 +38,9 @@ class LoadTarget:
     flattening. ``on_error="fail"`` stops the load on the first rejected message,
     ``"quarantine"`` writes rejected messages to ``quarantine`` and carries on.
     ``carry`` lists message columns (coordinates, message time) kept in front of the table
-    columns.
+    columns. ``across_batches`` also drops messages whose coordinates an earlier batch of
+    the load already handled (a file-backed stream can deliver copies in different
+    micro-batches; a broker source delivers each offset once).
     """
 
     table: str
@@ -49,6 +52,15 @@ class LoadTarget:
     on_error: str = "quarantine"
     carry: Sequence[str] = ()
     schema: StructType = RECORD
+    across_batches: bool = False
+
+    @property
+    def seen(self) -> str:
+        """Log of the coordinates this load has handled, inside the table folder.
+
+        Readers of the table never see it: Spark skips folders whose name starts with ``_``.
+        """
+        return f"{self.table.rstrip('/')}/_coordinates"
 
     def check(self) -> None:
         """Refuse an unusable table before any row is read or written."""
@@ -98,17 +110,43 @@ def write_batch(prepared: DataFrame, target: LoadTarget, batch: int = 0) -> None
     outputs come from one parse; each output is written as its own idempotent batch.
     """
     distinct = records.distinct_messages(prepared)
-    if target.on_error == "quarantine":
+    shared = target.on_error == "quarantine" or target.across_batches
+    if shared:
         distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if target.across_batches:
+            distinct = _unseen(distinct, target)
         tables.append_batch(table_rows(distinct, target), target.table, target.load, batch)
         if target.on_error == "quarantine":
             tables.append_batch(quarantine_rows(distinct), target.quarantine, target.load, batch)
+        if target.across_batches:
+            tables.append_batch(distinct.select(*COORDINATES), target.seen, target.load, batch)
     finally:
-        if target.on_error == "quarantine":
+        if shared:
             distinct.unpersist()
 
 
+def _unseen(batch: DataFrame, target: LoadTarget) -> DataFrame:
+    """The batch's messages whose coordinates no earlier batch of the load handled.
+
+    The log is read only within the batch's offset range of each partition (one small
+    row per partition, collected to build the filter), so Parquet statistics skip the
+    rest of the log.
+    """
+    spark = batch.sparkSession
+    if not tables.exists(spark, target.seen):
+        return batch
+    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    if not ranges:
+        return batch
+    within = None
+    for r in ranges:
+        term = (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
+        within = term if within is None else within | term
+    seen = spark.read.option("recursiveFileLookup", "true").schema(_COORDINATE_SCHEMA).parquet(target.seen).where(within)
+    return batch.join(seen, on=COORDINATES, how="left_anti")
+
+
 def load(messages: DataFrame, target: LoadTarget, at_millis: int | None = None) -> None:
     """Batch load of a whole topic into the target table (one batch)."""
     target.check()
