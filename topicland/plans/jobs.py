@@ -276,7 +276,8 @@ def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: in
 
     def start():
         source = topic.read_topic(spark, fmt="parquet", path=archive, options=options, streaming=True)
-        return runner.start_load(source, target, f"{run}/checkpoint", available_now=True)
+        # The archive holds each message once, so no copy can arrive in a later batch.
+        return runner.start_load(source, target, f"{run}/checkpoint", available_now=True, across_batches=False)
 
     runner.run_until_caught_up(start)
     return read_target(spark, target)

@@ -13,10 +13,10 @@ quarantine. The raw value of a good message never crosses a shuffle.
 from __future__ import annotations
 
 import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,13 +106,20 @@ def quarantine_rows(prepared: DataFrame) -> DataFrame:
 def write_batch(prepared: DataFrame, target: LoadTarget, batch: int = 0) -> None:
     """Write one batch of prepared messages: good rows to the table, rejected ones to quarantine.
 
-    Copies of a message are dropped first. The de-duplicated batch is persisted so both
-    outputs come from one parse; each output is written as its own idempotent batch.
+    Copies of a message are dropped first. When the batch feeds more than one output, the
+    de-duplicated batch is staged once as Parquet in a hidden folder of the table (a
+    written table survives the loss of an executor, and adaptive execution sizes its
+    files), both outputs read it, and the staging folder is removed afterwards. Each output
+    is written as its own keyed batch, so a replay adds nothing.
     """
     distinct = records.distinct_messages(prepared)
     shared = target.on_error == "quarantine" or target.across_batches
+    staging = None
     if shared:
-        distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+        spark = prepared.sparkSession
+        staging = f"{target.table.rstrip('/')}/_staging/{target.load}-{batch:010d}-{uuid.uuid4().hex[:12]}"
+        distinct.write.parquet(staging)
+        distinct = spark.read.parquet(staging)
     try:
         if target.across_batches:
             distinct = _unseen(distinct, target)
@@ -122,8 +129,8 @@ def write_batch(prepared: DataFrame, target: LoadTarget, batch: int = 0) -> None
         if target.across_batches:
             tables.append_batch(distinct.select(*COORDINATES), target.seen, target.load, batch)
     finally:
-        if shared:
-            distinct.unpersist()
+        if staging is not None:
+            tables.remove_own(prepared.sparkSession, staging)
 
 
 def _unseen(batch: DataFrame, target: LoadTarget) -> DataFrame:

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created for itself (a staging folder), never a given one."""
+    p, fs = _fs_path(spark, path)
+    fs.delete(p, True)
+
+
 def batch_path(table: str, load: str, batch: int) -> str:
     return f"{table.rstrip('/')}/{load}-{batch:010d}"
 
