@@ -225,3 +225,14 @@ def test_size_percentiles_are_ranked_sizes(spark, odd_dir, messages):
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_rejected_by_key(spark, odd_dir, messages):
+    per_key = collections.defaultdict(lambda: [0, 0, 0, 0])
+    for m in messages:
+        k = per_key[m["key"]]
+        k[0] += 1
+        k[1] += m["verdict"] == "ok"
+        k[2] += m["verdict"] in REJECTED
+        k[3] += m["verdict"] == "skipped"
+    _same(reports.rejected_by_key(spark, odd_dir), [(key, *v, v[2] / v[0]) for key, v in per_key.items()])

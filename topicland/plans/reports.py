@@ -53,6 +53,22 @@ def verdict_counts_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _verdicts(spark, sf_dir).groupBy(*PARTITION, "verdict").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def rejected_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which producers send bad messages: per message key, distinct messages by outcome.
+
+    A NULL key is a group of its own. The aggregation combines on the map side, so the hot
+    key costs one partial row per task.
+    """
+    df = _verdicts(spark, sf_dir, keep=[*COORDINATES, "key"])
+    agg = df.groupBy("key").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("verdict") == "ok").alias("ok"),
+        F.count_if(F.col("verdict").isin(REJECTED)).alias("rejected"),
+        F.count_if(F.col("verdict") == "skipped").alias("skipped"),
+    )
+    return agg.withColumn("rejected_share", F.col("rejected") / F.col("messages"))
+
+
 def dead_letter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every rejected message with its verdict and raw text (invalid UTF-8 replaced)."""
     df = records.classify(
