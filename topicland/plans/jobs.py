@@ -228,6 +228,30 @@ def archive_topic(messages: DataFrame, path: str, load: str = "archive") -> None
     fresh.write.mode("append").partitionBy("day").parquet(path)
 
 
+def stage_arrival_order(messages: DataFrame, path: str, chunks: int = 8) -> str:
+    """Lay a topic table out for replay in arrival order; returns the path glob to stream from.
+
+    Every partition's offset range is cut into ``chunks`` equal slices; slice ``k`` of all
+    partitions forms chunk ``k``. The topic is scanned once into a staging folder
+    partitioned by chunk, then the chunks are written one after another, so a file stream
+    (which takes files in modification order) replays them oldest first.
+    """
+    spark = messages.sparkSession
+    distinct = topic.distinct_records(messages)
+    bounds = distinct.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    bounds = joins.broadcast_if_small(bounds)
+    slice_ = F.floor((F.col("offset") - F.col("lo")) * F.lit(chunks) / (F.col("hi") - F.col("lo") + F.lit(1)))
+    staged = f"{path}/_staging"
+    distinct.join(bounds, on=["topic", "partition"]).withColumn("chunk", slice_.cast("int")).drop("lo", "hi").write.partitionBy(
+        "chunk"
+    ).parquet(staged)
+    for k in range(chunks):
+        part = spark.read.parquet(staged).where(F.col("chunk") == k).drop("chunk")
+        part.write.parquet(f"{path}/chunk-{k:05d}")
+    tables.remove_own(spark, staged)
+    return f"{path}/chunk-*"
+
+
 def raw_archive_by_day(spark: SparkSession, sf_dir: str, runs: int = 2) -> DataFrame:
     """The raw topic archived by message date (written ``runs`` times), read back."""
     path = workspace.new_run(spark, "raw_archive_by_day") + "/archive"
@@ -262,21 +286,20 @@ def watermark_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_target(spark, target)
 
 
-def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: int = 16) -> DataFrame:
+def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: int = 2) -> DataFrame:
     """Bounded ``availableNow`` runs from one checkpoint until a run finds nothing new.
 
-    The topic is replayed from its day archive, at most ``files_per_batch`` files per
-    micro-batch.
+    The topic is replayed in arrival order (:func:`stage_arrival_order`), at most
+    ``files_per_batch`` files per micro-batch.
     """
     run = workspace.new_run(spark, "replay_until_caught_up")
-    archive = f"{run}/archive"
-    archive_topic(read_messages(spark, sf_dir), archive)
+    staged = stage_arrival_order(read_messages(spark, sf_dir), f"{run}/replay")
     target = load_target(spark, sf_dir, run, LANDING)
     options = {"maxFilesPerTrigger": str(files_per_batch)}
 
     def start():
-        source = topic.read_topic(spark, fmt="parquet", path=archive, options=options, streaming=True)
-        # The archive holds each message once, so no copy can arrive in a later batch.
+        source = topic.read_topic(spark, fmt="parquet", path=staged, options=options, streaming=True)
+        # The staged topic holds each message once, so no copy can arrive in a later batch.
         return runner.start_load(source, target, f"{run}/checkpoint", available_now=True, across_batches=False)
 
     runner.run_until_caught_up(start)
@@ -350,21 +373,20 @@ def multi_target_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def windowed_counts_with_watermark(
-    spark: SparkSession, sf_dir: str, files_per_batch: int = 16, state_partitions: int | None = None
+    spark: SparkSession, sf_dir: str, files_per_batch: int = 1, state_partitions: int | None = None
 ) -> DataFrame:
     """Streaming one-minute event-time counts per planet, finalized by the 20 s watermark.
 
-    The topic is replayed from its day archive in several micro-batches; copies within the
-    watermark are dropped, and rows later than the watermark are dropped by the windowed
-    aggregation, as a stateful streaming count must. ``state_partitions`` (default: the
+    The topic is replayed in arrival order (:func:`stage_arrival_order`) in several
+    micro-batches; copies within the watermark are dropped, and rows later than the
+    watermark are dropped by the windowed aggregation, as a stateful streaming count must. ``state_partitions`` (default: the
     cluster's parallelism) fixes the number of state-store partitions when the query first
     starts; the checkpoint keeps it for later runs.
     """
     run = workspace.new_run(spark, "windowed_counts_with_watermark")
-    archive = f"{run}/archive"
-    archive_topic(read_messages(spark, sf_dir), archive)
+    staged = stage_arrival_order(read_messages(spark, sf_dir), f"{run}/replay")
     source = topic.read_topic(
-        spark, fmt="parquet", path=archive, options={"maxFilesPerTrigger": str(files_per_batch)}, streaming=True
+        spark, fmt="parquet", path=staged, options={"maxFilesPerTrigger": str(files_per_batch)}, streaming=True
     )
     timed = runner.watermark(source).dropDuplicatesWithinWatermark(COORDINATES)
     good = records.classify(timed, keep=[*COORDINATES, "timestamp"]).where(F.col("verdict") == "ok")
