@@ -51,9 +51,15 @@ def read_target(spark: SparkSession, target: pipeline.LoadTarget) -> DataFrame:
 
 
 def stream_source(spark: SparkSession, sf_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The topic table of ``sf_dir`` read as a stream of fetched records."""
+    """The topic table of ``sf_dir`` read as a stream of fetched records.
+
+    A file is one task of a file stream; each micro-batch is spread round-robin over the
+    cluster's cores before the JSON work. (A Kafka source splits offset ranges itself, with
+    its ``minPartitions`` option, and needs no such shuffle.)
+    """
     options = {"pathGlobFilter": "messages.parquet", "maxFilesPerTrigger": str(files_per_batch)}
-    return topic.read_topic(spark, fmt="parquet", path=sf_dir, options=options, streaming=True)
+    stream = topic.read_topic(spark, fmt="parquet", path=sf_dir, options=options, streaming=True)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 # --- stages of the load ------------------------------------------------------------------
