@@ -104,3 +104,21 @@ def test_check_agrees_with_conform_on_every_given_table(spark, small_dir):
         assert (row.usable, row.reason, row.matched) == (reason is None, reason, matched)
     assert checks["orbit_landing"].usable and checks["ORBIT_UPPER"].usable
     assert checks["orbit_dashed"].reason == "bad_name" and checks["orbit_strict"].reason == "not_null"
+
+
+def test_unified_spellings(spark):
+    import unicodedata
+
+    from topicland.functions.text import unify_label, unify_name
+
+    samples = ["Zö Halo", "Zö halo", " \tZÖ HALO\t ", "Nerith\tCluster", None, "Ñandú"]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    got = [tuple(r) for r in df.select(unify_label(F.col("s")), unify_name(F.col("s"))).collect()]
+
+    def label(s):
+        return None if s is None else unicodedata.normalize("NFC", s).replace("\t", " ").strip().lower()
+
+    def name(s):
+        return None if s is None else unicodedata.normalize("NFC", s).strip().lower()
+
+    assert got == [(label(s), name(s)) for s in samples]

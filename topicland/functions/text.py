@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
 
-@pandas_udf(StringType())
-def nfc(texts: pd.Series) -> pd.Series:
-    """Unicode NFC form (Spark SQL has no normalization function); Arrow-batched."""
-    return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)
+def nfc(text: Column) -> Column:
+    """Unicode NFC form, computed in the JVM.
+
+    Spark SQL has no normalization function; ``reflect`` calls the ICU normalizer that
+    ships with Spark (``compose`` without compatibility mapping is NFC). NULL stays NULL.
+    """
+    composed = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(text.isNotNull(), composed)
 
 
 def trim_space(text: Column) -> Column:
