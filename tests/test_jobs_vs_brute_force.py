@@ -114,3 +114,21 @@ def test_republished_messages_carry_the_projection(spark, small_dir, good):
     assert _sorted((d["name"], d["planet"], d["galaxy"]) for d in decoded) == _sorted(
         (m["name"], m["planet"], m["galaxy"]) for m in good
     )
+
+
+def test_latest_per_name_is_the_same_in_any_split(spark, small_dir, tmp_path_factory):
+    from pyspark.sql import functions as F
+
+    from topicland.operators import records
+
+    decoded = records.decode_json(jobs.read_messages(spark, small_dir), keep=["topic", "partition", "offset", "timestamp"])
+    rows = decoded.where(F.col("name").isNotNull()).select(
+        "topic", "partition", "offset", "timestamp", "name", "planet", "galaxy"
+    )
+    base = str(tmp_path_factory.mktemp("state"))
+    odd, even = rows.where(F.col("offset") % 2 == 1), rows.where(F.col("offset") % 2 == 0)
+    for i, part in enumerate([odd, even, rows]):
+        jobs.merge_latest_per_name(spark, part, f"{base}/history", f"{base}/state", i)
+    split = jobs.tables.read_table(spark, f"{base}/state/version-{2:010d}", jobs.ddl_schema(spark, jobs.STATE_SCHEMA))
+    whole = jobs.latest_per_name_upsert(spark, small_dir, merges=1)
+    assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)

@@ -194,28 +194,51 @@ def idempotent_offset_merge(spark: SparkSession, sf_dir: str, runs: int = 2) ->
     return tables.read_table(spark, table, ddl_schema(spark, schema))
 
 
-def latest_per_name_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current state per record name: the newest good message wins; re-merging changes nothing.
+HISTORY_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, name string, planet string, galaxy string"
+STATE_SCHEMA = "name string, planet string, galaxy string, timestamp timestamp, partition int, offset bigint, versions bigint"
 
-    Good messages are merged insert-only into a history keyed by coordinates, and the
-    state is the per-name aggregate of that history, so the same input merged again, in
-    any split or order, gives the same table.
+
+def _winner_order(w):
+    return F.struct(F.unix_micros(w.getField("timestamp")), w.getField("partition"), w.getField("offset"))
+
+
+def merge_latest_per_name(spark: SparkSession, rows: DataFrame, history: str, state: str, merge: int) -> None:
+    """Merge good messages into a current-state table with one row per record name.
+
+    Only messages whose coordinates the history does not hold yet count: they are added
+    to the history (insert-only, keyed by coordinates), aggregated per name (newest
+    message time, then partition, then offset wins; ``versions`` counts them), and
+    combined with the previous state version into the next one. A merge of messages
+    already merged changes nothing, and the work of a merge grows with the new messages
+    and the number of names, not with the whole history.
+    """
+    tables.merge_insert_only(spark, rows, history, COORDINATES, load="merge", batch=merge)
+    fresh = tables.read_table(spark, tables.batch_path(history, "merge", merge), ddl_schema(spark, HISTORY_SCHEMA))
+    w = F.struct("planet", "galaxy", "timestamp", "partition", "offset")
+    delta = fresh.groupBy("name").agg(F.max_by(w, _winner_order(w)).alias("w"), F.count(F.lit(1)).alias("versions"))
+    if merge > 0:
+        previous = tables.read_table(spark, tables.batch_path(state, "version", merge - 1), ddl_schema(spark, STATE_SCHEMA))
+        old = previous.select("name", F.struct("planet", "galaxy", "timestamp", "partition", "offset").alias("w"), "versions")
+        delta = old.unionByName(delta).groupBy("name").agg(
+            F.max_by("w", _winner_order(F.col("w"))).alias("w"), F.sum("versions").cast("bigint").alias("versions")
+        )
+    out = delta.select("name", "w.planet", "w.galaxy", "w.timestamp", "w.partition", "w.offset", "versions")
+    tables.append_batch(out, state, "version", merge)
+
+
+def latest_per_name_upsert(spark: SparkSession, sf_dir: str, merges: int = 2) -> DataFrame:
+    """Current state per record name, upserted from the topic; the newest good message wins.
+
+    The topic is merged ``merges`` times (the second merge finds nothing new and leaves
+    the state as it was); the last state version is returned.
     """
     run = workspace.new_run(spark, "latest_per_name_upsert")
-    history = f"{run}/history"
     decoded = records.decode_json(read_messages(spark, sf_dir), keep=[*COORDINATES, "timestamp"])
     rows = decoded.where(F.col("name").isNotNull()).select(*COORDINATES, "timestamp", "name", "planet", "galaxy")
-    for i in range(2):
-        tables.merge_insert_only(spark, rows, history, COORDINATES, load=f"merge{i}")
-    schema = "topic string, partition int, offset bigint, timestamp timestamp, name string, planet string, galaxy string"
-    merged = tables.read_table(spark, history, ddl_schema(spark, schema))
-    order = F.struct(F.unix_micros("timestamp"), "partition", "offset")
-    winner = F.max_by(F.struct("planet", "galaxy", "timestamp", "partition", "offset"), order)
-    state = merged.groupBy("name").agg(winner.alias("w"), F.count(F.lit(1)).alias("versions"))
-    state = state.select("name", "w.planet", "w.galaxy", "w.timestamp", "w.partition", "w.offset", "versions")
-    tables.append_batch(state, f"{run}/state", "state", 0)
-    out = "name string, planet string, galaxy string, timestamp timestamp, partition int, offset bigint, versions bigint"
-    return tables.read_table(spark, f"{run}/state", ddl_schema(spark, out))
+    for merge in range(merges):
+        merge_latest_per_name(spark, rows, f"{run}/history", f"{run}/state", merge)
+    last = tables.batch_path(f"{run}/state", "version", merges - 1)
+    return tables.read_table(spark, last, ddl_schema(spark, STATE_SCHEMA))
 
 
 def archive_topic(messages: DataFrame, path: str, load: str = "archive") -> None:
