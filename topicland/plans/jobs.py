@@ -401,49 +401,65 @@ def multi_target_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     return landed.unionByName(out)
 
 
-def windowed_counts_with_watermark(
-    spark: SparkSession, sf_dir: str, files_per_batch: int = 1, state_partitions: int | None = None
-) -> DataFrame:
-    """Streaming one-minute event-time counts per planet, finalized by the 20 s watermark.
-
-    The topic is replayed in arrival order (:func:`stage_arrival_order`) in several
-    micro-batches; copies within the watermark are dropped, and rows later than the
-    watermark are dropped by the windowed aggregation, as a stateful streaming count must. ``state_partitions`` (default: the
-    cluster's parallelism) fixes the number of state-store partitions when the query first
-    starts; the checkpoint keeps it for later runs.
+def start_windowed_counts(
+    messages: DataFrame,
+    table: str,
+    checkpoint: str,
+    window: str = "1 minute",
+    delay: str = "20 seconds",
+    state_partitions: int | None = None,
+    available_now: bool = True,
+    trigger: str | None = "2 seconds",
+):
+    """Start a stream of event-time counts of good messages per window and planet.
+
+    Copies within the watermark are dropped; a window is written once the watermark
+    passes its end (append mode), and a row whose window was already written is dropped.
+    (A late row arriving in the very micro-batch that closes its window is still counted:
+    Spark guarantees the drop only for windows finalized in an earlier micro-batch.) ``state_partitions`` (default: the cluster's parallelism) fixes
+    the number of state-store partitions when the query first starts; the checkpoint keeps
+    it for later runs. Each micro-batch is appended to ``table`` as a keyed batch.
     """
-    run = workspace.new_run(spark, "windowed_counts_with_watermark")
-    staged = stage_arrival_order(read_messages(spark, sf_dir), f"{run}/replay")
-    source = topic.read_topic(
-        spark, fmt="parquet", path=staged, options={"maxFilesPerTrigger": str(files_per_batch)}, streaming=True
-    )
-    timed = runner.watermark(source).dropDuplicatesWithinWatermark(COORDINATES)
+    spark = messages.sparkSession
+    timed = runner.watermark(messages, "timestamp", delay).dropDuplicatesWithinWatermark(COORDINATES)
     good = records.classify(timed, keep=[*COORDINATES, "timestamp"]).where(F.col("verdict") == "ok")
-    counts = good.groupBy(F.window("timestamp", "1 minute"), "planet").agg(F.count(F.lit(1)).alias("messages"))
+    counts = good.groupBy(F.window("timestamp", window), "planet").agg(F.count(F.lit(1)).alias("messages"))
     rows = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "planet", "messages"
     )
-    out = f"{run}/counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tables.append_batch(batch, out, "counts", int(batch_id))
+        tables.append_batch(batch, table, "counts", int(batch_id))
 
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     try:
-        query = (
-            rows.writeStream.outputMode("append")
-            .option("checkpointLocation", f"{run}/checkpoint")
-            .foreachBatch(write)
-            .trigger(availableNow=True)
-            .start()
-        )
+        stream = rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(write)
+        stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=trigger)
+        return stream.start()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    runner.drain(query)
-    schema = "window_start timestamp, window_end timestamp, planet string, messages bigint"
-    return tables.read_table(spark, out, ddl_schema(spark, schema))
+
+
+WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, planet string, messages bigint"
+
+
+def windowed_counts_with_watermark(
+    spark: SparkSession, sf_dir: str, files_per_batch: int = 1, state_partitions: int | None = None
+) -> DataFrame:
+    """Streaming one-minute event-time counts per planet, finalized by the 20 s watermark.
+
+    The topic is replayed in arrival order (:func:`stage_arrival_order`) in several
+    micro-batches, so messages far behind the watermark really arrive late and are dropped.
+    """
+    run = workspace.new_run(spark, "windowed_counts_with_watermark")
+    staged = stage_arrival_order(read_messages(spark, sf_dir), f"{run}/replay")
+    source = topic.read_topic(
+        spark, fmt="parquet", path=staged, options={"maxFilesPerTrigger": str(files_per_batch)}, streaming=True
+    )
+    runner.drain(start_windowed_counts(source, f"{run}/counts", f"{run}/checkpoint", state_partitions=state_partitions))
+    return tables.read_table(spark, f"{run}/counts", ddl_schema(spark, WINDOW_COUNTS_SCHEMA))
 
 
 def ddl_schema(spark: SparkSession, ddl: str) -> StructType:

@@ -300,21 +300,21 @@ def event_time_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def volume_anomaly_detection(spark: SparkSession, sf_dir: str, threshold: float = 3.5) -> DataFrame:
+def hourly_anomalies(messages: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Hours whose message count departs from the partition's normal hourly volume.
 
-    Normal is learned per partition over its active span (the hours between the 1st and
-    99th percentile of its message times, so a few very late messages do not stretch it),
-    with hours of no message inside the span counted as 0: the median hourly count, and the
+    ``messages`` holds one row per message with ``topic, partition, timestamp``. Normal is
+    learned per partition over its active span (the hours between the 1st and 99th
+    percentile of its message times, so a few very late messages do not stretch it), with
+    hours of no message inside the span counted as 0: the median hourly count, and the
     median absolute deviation as spread. ``score`` is the robust z-score of every hour with
     messages and every empty hour of the span; hours beyond ``threshold`` are flagged.
     """
-    distinct = read_messages(spark, sf_dir).select(*COORDINATES, "timestamp").distinct()
-    hourly = distinct.groupBy(*PARTITION, utc_hour(F.col("timestamp")).alias("hour")).agg(
+    hourly = messages.groupBy(*PARTITION, utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages")
     )
     seconds = F.unix_seconds("timestamp")
-    span = distinct.groupBy(*PARTITION).agg(F.percentile_approx(seconds, [0.01, 0.99], 10_000).alias("q"))
+    span = messages.groupBy(*PARTITION).agg(F.percentile_approx(seconds, [0.01, 0.99], 10_000).alias("q"))
     span = span.select(
         *PARTITION,
         utc_hour(F.timestamp_seconds(F.col("q")[0])).alias("lo"),
@@ -344,6 +344,11 @@ def volume_anomaly_detection(spark: SparkSession, sf_dir: str, threshold: float
     )
 
 
+def volume_anomaly_detection(spark: SparkSession, sf_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Hours whose distinct-message count departs from the partition's normal hourly volume."""
+    return hourly_anomalies(_distinct_slim(spark, sf_dir, "timestamp"), threshold)
+
+
 # --- topic structure reports ---------------------------------------------------------
 
 
