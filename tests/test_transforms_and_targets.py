@@ -122,3 +122,16 @@ def test_unified_spellings(spark):
         return None if s is None else unicodedata.normalize("NFC", s).strip().lower()
 
     assert got == [(label(s), name(s)) for s in samples]
+
+
+def test_kafka_options_read_from_the_earliest_offset_and_pass_credentials_through():
+    from topicland.sources import topic
+
+    # Made-up credentials for the test.
+    extra = {"kafka.sasl.jaas.config": "made-up-login required;"}
+    plain = topic.kafka_options("localhost:9092", "orbit-feed")
+    assert plain["startingOffsets"] == "earliest" and plain["subscribe"] == "orbit-feed"
+    assert "kafka.security.protocol" not in plain
+    secured = topic.kafka_options("broker:9098", "orbit-feed", authenticated=True, extra=extra)
+    assert secured["kafka.security.protocol"] == "SASL_SSL"
+    assert secured["kafka.sasl.jaas.config"] == "made-up-login required;"
