@@ -47,9 +47,10 @@ class Parsed:
     def verdict(self) -> Column:
         return J.verdict(self.value, self.text, self.json, self.keys, self.schema)
 
-    def record(self) -> Column:
-        """The decoded record as a struct (meaningful where the verdict is ok)."""
-        return J.decode(self.schema, self.defaults)
+    def record(self, fields: Sequence[str] | None = None) -> Column:
+        """The decoded record (or only ``fields`` of it) as a struct, meaningful where the verdict is ok."""
+        schema = self.schema if fields is None else StructType([f for f in self.schema.fields if f.name in fields])
+        return J.decode(schema, self.defaults)
 
     def leaf(self, path: str) -> Column:
         """Raw variant at a declared dotted path of the message (SQL NULL when absent)."""
@@ -110,16 +111,20 @@ def classify(
     with_record: bool = True,
     extra: Callable[[Parsed], Facts] | None = None,
     raw_if_rejected: bool = False,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """``keep`` columns, ``verdict``, the decoded record fields (top level) and ``extra`` facts.
 
-    ``raw_if_rejected`` adds ``raw``: the message value where the verdict rejects it, else NULL.
+    ``fields`` limits decoding to those top-level fields (default: all). ``raw_if_rejected``
+    adds ``raw``: the message value where the verdict rejects it, else NULL. The verdict
+    always checks every field.
     """
+    chosen = [f for f in schema.fields if fields is None or f.name in fields]
 
     def facts(p: Parsed) -> dict[str, Column]:
         out = {"verdict": p.verdict()}
-        if with_record:
-            out["_record"] = p.record()
+        if with_record and chosen:
+            out["_record"] = p.record([f.name for f in chosen])
         if extra is not None:
             out.update(extra(p))
         return out
@@ -128,10 +133,10 @@ def classify(
         return {"raw": F.when(F.col("verdict").isin(REJECTED), F.col("value"))}
 
     df = derive(messages, facts, keep, schema, defaults, then=then if raw_if_rejected else None)
-    if with_record:
-        fields = [F.col("_record." + f.name).alias(f.name) for f in schema.fields]
+    if with_record and chosen:
+        decoded = [F.col("_record." + f.name).alias(f.name) for f in chosen]
         other = [c for c in df.columns if c != "_record"]
-        df = df.select(*other, *fields)
+        df = df.select(*other, *decoded)
     return df
 
 

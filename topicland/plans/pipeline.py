@@ -76,9 +76,9 @@ class LoadTarget:
 def prepare(messages: DataFrame, target: LoadTarget, at_millis: int | None = None) -> DataFrame:
     """Per-message columns of the load: coordinates, time, verdict, raw value if rejected, record, stamp."""
     keep = [*COORDINATES, "timestamp"]
-    df = records.classify(messages, keep=keep, schema=target.schema, defaults=RECORD_DEFAULTS, raw_if_rejected=True)
-    dropped = [f.name for f in target.schema.fields if f.name not in target.keep]
-    df = df.drop(*dropped)
+    df = records.classify(
+        messages, keep=keep, schema=target.schema, defaults=RECORD_DEFAULTS, raw_if_rejected=True, fields=target.keep
+    )
     if target.on_error == "fail":
         df = records.fail_on_rejected(df)
     return transforms.stamp(df, STAMP_COLUMN, at_millis)

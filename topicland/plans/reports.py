@@ -29,9 +29,9 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _good(spark: SparkSession, sf_dir: str, keep=COORDINATES, extra=None) -> DataFrame:
-    """Distinct messages with verdict ok, decoded, with ``keep`` columns and ``extra`` facts."""
-    df = records.classify(read_messages(spark, sf_dir), keep=keep, extra=extra)
+def _good(spark: SparkSession, sf_dir: str, keep=COORDINATES, extra=None, fields=None) -> DataFrame:
+    """Distinct messages with verdict ok, with ``keep`` columns, decoded ``fields`` and ``extra`` facts."""
+    df = records.classify(read_messages(spark, sf_dir), keep=keep, extra=extra, fields=fields)
     return records.distinct_messages(df).where(F.col("verdict") == "ok").drop("verdict")
 
 
@@ -130,7 +130,7 @@ def field_presence_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
             out["s_" + path.replace(".", "__")] = F.when(block, state) if "." in path else state
         return out
 
-    good = _good(spark, sf_dir, extra=extra)
+    good = _good(spark, sf_dir, extra=extra, fields=[])
     states = F.array(*[F.struct(F.lit(path).alias("field"), F.col("s_" + path.replace(".", "__")).alias("state")) for path in _PATHS])
     rows = good.select(F.inline(states)).where(F.col("state").isNotNull())
     return rows.groupBy("field").agg(
@@ -159,7 +159,7 @@ def coercion_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
         out["c_errors"] = F.when(block, F.filter(items, lambda k: k.isin("integer", "fraction", "boolean")))
         return out
 
-    good = _good(spark, sf_dir, extra=extra)
+    good = _good(spark, sf_dir, extra=extra, fields=[])
     fields = strings + ["ase_internal.valid", "ase_internal.schemaVersion"]
     singles = F.array(*[F.struct(F.lit(f).alias("field"), F.col("c_" + f.replace(".", "__")).alias("json_kind")) for f in fields])
     elements = F.transform(
@@ -191,7 +191,7 @@ def hourly_message_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def schema_version_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Good messages with a metadata block, by declared schema name and version."""
-    good = _good(spark, sf_dir).where(F.col("ase_internal").isNotNull())
+    good = _good(spark, sf_dir, fields=["ase_internal"]).where(F.col("ase_internal").isNotNull())
     return good.groupBy(
         F.col("ase_internal.schemaName").alias("schema_name"), F.col("ase_internal.schemaVersion").alias("schema_version")
     ).agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("ase_internal.valid")).alias("invalid"))
@@ -207,13 +207,15 @@ def error_code_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     per_error = F.transform(
         F.array_distinct(errors), lambda e: F.struct(e.alias("error"), F.size(F.filter(errors, lambda x: x == e)).alias("n"))
     )
-    rows = _good(spark, sf_dir).select(F.inline(per_error))
+    rows = _good(spark, sf_dir, fields=["ase_internal"]).select(F.inline(per_error))
     return rows.groupBy("error").agg(F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("messages"))
 
 
 def invalid_share_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC day: good messages with a block, those marked not valid, and their share."""
-    good = _good(spark, sf_dir, keep=[*COORDINATES, "timestamp"]).where(F.col("ase_internal").isNotNull())
+    good = _good(spark, sf_dir, keep=[*COORDINATES, "timestamp"], fields=["ase_internal"]).where(
+        F.col("ase_internal").isNotNull()
+    )
     daily = good.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("ase_internal.valid")).alias("invalid")
     )
@@ -264,7 +266,7 @@ def approx_distinct_names_per_day(spark: SparkSession, sf_dir: str) -> DataFrame
     Copies of a message carry the same name and day, so they cannot change a distinct
     count: the estimate needs no de-duplication shuffle, only fixed-size sketches.
     """
-    df = records.classify(read_messages(spark, sf_dir), keep=["timestamp"])
+    df = records.classify(read_messages(spark, sf_dir), keep=["timestamp"], fields=["name"])
     named = df.where((F.col("verdict") == "ok") & F.col("name").isNotNull())
     return named.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.approx_count_distinct("name", 0.01).cast("bigint").alias("names")
@@ -277,7 +279,7 @@ def planet_galaxy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
     Exact spellings are counted first (few distinct values), then unified and rolled up,
     so the normalization runs once per spelling rather than once per message.
     """
-    spellings = _good(spark, sf_dir).groupBy("galaxy", "planet").agg(F.count(F.lit(1)).alias("n"))
+    spellings = _good(spark, sf_dir, fields=["galaxy", "planet"]).groupBy("galaxy", "planet").agg(F.count(F.lit(1)).alias("n"))
     unified = spellings.select(unify_label(F.col("galaxy")).alias("galaxy"), unify_label(F.col("planet")).alias("planet"), "n")
     rolled = unified.rollup("galaxy", "planet").agg(F.sum("n").cast("bigint").alias("messages"), F.grouping_id().alias("g"))
     level = F.when(F.col("g") == 0, 2).when(F.col("g") == 1, 1).otherwise(0)
@@ -287,7 +289,7 @@ def planet_galaxy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def event_time_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC day: good messages, parseable record times, and the largest skew in seconds."""
     pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
-    good = _good(spark, sf_dir, keep=[*COORDINATES, "timestamp"])
+    good = _good(spark, sf_dir, keep=[*COORDINATES, "timestamp"], fields=["ase_internal"])
     text = F.col("ase_internal.timestamp")
     record_time = F.when(text.rlike(pattern), text.try_cast("timestamp"))
     rows = good.select("timestamp", record_time.alias("record_time"))
@@ -454,7 +456,10 @@ def landed_vs_topic_names(spark: SparkSession, sf_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("landed_rows"))
     )
     waiting = (
-        _good(spark, sf_dir).where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("topic_messages"))
+        _good(spark, sf_dir, fields=["name"])
+        .where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.count(F.lit(1)).alias("topic_messages"))
     )
     both = landed.join(waiting, on="name", how="full_outer")
     return both.select(
@@ -472,7 +477,7 @@ def name_spelling_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     Occurrences are counted per exact spelling first; only the distinct spellings are
     normalized and grouped.
     """
-    topic_names = _good(spark, sf_dir).where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    topic_names = _good(spark, sf_dir, fields=["name"]).where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
     landed = read_table(spark, sf_dir, "landed_rows").where(F.col("name").isNotNull()).groupBy("name").agg(
         F.count(F.lit(1)).alias("n")
     )
