@@ -34,7 +34,8 @@ def _columns(spark: SparkSession, sf_dir: str, table: str) -> list[targets.Table
     return targets.table_columns(read_table(spark, sf_dir, "target_columns"), table)
 
 
-def load_target(spark, sf_dir, run, table, **kw) -> pipeline.LoadTarget:
+def load_target(spark: SparkSession, sf_dir: str, run: str, table: str, **kw) -> pipeline.LoadTarget:
+    """A load into ``table`` (defined in ``sf_dir``'s target_columns) under the run folder, with a quarantine."""
     return pipeline.LoadTarget(
         table=f"{run}/{table}",
         columns=_columns(spark, sf_dir, table),
@@ -45,6 +46,7 @@ def load_target(spark, sf_dir, run, table, **kw) -> pipeline.LoadTarget:
 
 
 def read_target(spark: SparkSession, target: pipeline.LoadTarget) -> DataFrame:
+    """The rows of a load's table, read back with its declared columns."""
     carried = [MESSAGE[c] for c in target.carry]
     schema = StructType(carried + list(targets.target_schema(target.columns).fields))
     return tables.read_table(spark, target.table, schema)
@@ -199,6 +201,7 @@ STATE_SCHEMA = "name string, planet string, galaxy string, timestamp timestamp,
 
 
 def _winner_order(w):
+    """Order of state rows: newest message time, then partition, then offset."""
     return F.struct(F.unix_micros(w.getField("timestamp")), w.getField("partition"), w.getField("offset"))
 
 
@@ -241,7 +244,7 @@ def latest_per_name_upsert(spark: SparkSession, sf_dir: str, merges: int = 2) ->
     return tables.read_table(spark, last, ddl_schema(spark, STATE_SCHEMA))
 
 
-def archive_topic(messages: DataFrame, path: str, load: str = "archive") -> None:
+def archive_topic(messages: DataFrame, path: str) -> None:
     """Land the raw topic as-is in a folder partitioned by UTC message date; reruns add nothing.
 
     Records already archived (same coordinates, hence same day) are left out by an
@@ -463,4 +466,5 @@ def windowed_counts_with_watermark(
 
 
 def ddl_schema(spark: SparkSession, ddl: str) -> StructType:
+    """A schema from DDL text (parsed by the session's JVM)."""
     return StructType.fromDDL(ddl)
