@@ -21,8 +21,13 @@ PARTITION = ["topic", "partition"]
 DEFAULT_BUCKET = 1 << 20
 
 
-def _bucketed(df: DataFrame, order: str, bucket: int) -> DataFrame:
-    return df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
+def _bucketed(df: DataFrame, order: str, bucket: int, partition: Sequence[str] = PARTITION) -> DataFrame:
+    # Coordinates are never NULL; saying so up front gives the row side and the summary side
+    # the same plan, so Spark reuses one shuffle for both instead of computing the input twice.
+    present = F.col(order).isNotNull()
+    for c in partition:
+        present = present & F.col(c).isNotNull()
+    return df.where(present).withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket)))
 
 
 def with_previous(
@@ -38,7 +43,7 @@ def with_previous(
     The first row of a partition gets NULLs.
     """
     cols = [order, *carry]
-    rows = _bucketed(df, order, bucket)
+    rows = _bucketed(df, order, bucket, partition)
     keys = [*partition, "_bucket"]
     in_bucket = Window.partitionBy(*keys).orderBy(order)
     rows = rows.select(
@@ -65,7 +70,7 @@ def with_running_max_before(
     name: str = "running_max",
 ) -> DataFrame:
     """Add the largest ``value`` among rows of the partition with a smaller ``order`` (NULL if none)."""
-    rows = _bucketed(df, order, bucket)
+    rows = _bucketed(df, order, bucket, partition)
     keys = [*partition, "_bucket"]
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_inner", F.max(value).over(before))
