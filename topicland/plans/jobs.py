@@ -449,7 +449,7 @@ WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, planet str
 
 
 def windowed_counts_with_watermark(
-    spark: SparkSession, sf_dir: str, files_per_batch: int = 1, state_partitions: int | None = None
+    spark: SparkSession, sf_dir: str, files_per_batch: int = 4, state_partitions: int | None = None
 ) -> DataFrame:
     """Streaming one-minute event-time counts per planet, finalized by the 20 s watermark.
 
