@@ -106,7 +106,7 @@ def value_fingerprint(messages: DataFrame) -> DataFrame:
 
 
 def retry_pairs(messages: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
-    """Messages whose key and value equal those of the nearest smaller offset of their partition.
+    """Candidate messages whose key and value equal those of the nearest smaller offset.
 
     ``messages`` holds ``topic, partition, offset, timestamp, key`` and the value's
     fingerprint (:func:`value_fingerprint`): values are compared by length and SHA-256

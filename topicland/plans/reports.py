@@ -375,9 +375,26 @@ def offset_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def producer_retry_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Messages equal in key and value to the message just before them in their partition."""
-    slim = sequence.value_fingerprint(read_messages(spark, sf_dir).select(*COORDINATES, "timestamp", "key", "value"))
-    return sequence.retry_pairs(slim.distinct())
+    """Messages equal in key and value to the message just before them in their partition.
+
+    Candidates are found by key plus value length and SHA-256 digest (the window shuffle
+    carries 40 bytes per message, not the value); the few candidates are then confirmed
+    byte by byte against the stored values, fetched with a broadcast semi-join (a checked
+    size) so the topic is scanned again but not shuffled.
+    """
+    messages = read_messages(spark, sf_dir)
+    slim = sequence.value_fingerprint(messages.select(*COORDINATES, "timestamp", "key", "value"))
+    candidates = sequence.retry_pairs(slim.distinct())
+    wanted = candidates.select(*COORDINATES).unionByName(
+        candidates.select("topic", "partition", F.col("prior_offset").alias("offset"))
+    )
+    wanted = joins.broadcast_if_small(wanted.distinct())
+    values = messages.select(*COORDINATES, "value").join(wanted, on=COORDINATES, how="left_semi").distinct()
+    prior = values.select("topic", "partition", F.col("offset").alias("prior_offset"), F.col("value").alias("prior_value"))
+    confirmed = candidates.join(values, on=COORDINATES).join(prior, on=["topic", "partition", "prior_offset"])
+    return confirmed.where(F.col("value").eqNullSafe(F.col("prior_value"))).select(
+        *COORDINATES, "prior_offset", "delay_ms"
+    )
 
 
 def late_rows_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
