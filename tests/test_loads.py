@@ -130,3 +130,20 @@ def test_copies_in_later_micro_batches_land_once(spark, tmp_path_factory):
     runner.drain(runner.start_load(source, target, f"{base}/checkpoint", available_now=True))
     rows = sorted((r.offset, r.name) for r in jobs.read_target(spark, target).collect())
     assert rows == [(i, f"a{i}") for i in range(6)] + [(6, "z")]
+
+
+def test_ingest_loads_a_topic_table_until_caught_up(spark, small_dir, verdicts):
+    run = workspace.new_run(spark, "test_ingest")
+    target = jobs.load_target(spark, small_dir, run, jobs.LANDING)
+    restarts = runner.ingest(
+        spark,
+        target,
+        f"{run}/checkpoint",
+        fmt="parquet",
+        options={"pathGlobFilter": "messages.parquet"},
+        path=small_dir,
+        restarts=0,
+        until_caught_up=True,
+    )
+    assert restarts == 0
+    assert jobs.read_target(spark, target).count() == verdicts["ok"]
