@@ -77,7 +77,6 @@ def _posts(min_words: int):
     return posts
 
 
-@F.pandas_udf("string")
 def _without(text: pd.Series, gone: pd.Series) -> pd.Series:
     """``text`` without the lines in ``gone``, [first, number] of lines that have words."""
 
@@ -134,14 +133,9 @@ def drop_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
         cuts, (marked[version + "_"] == cuts[version]) & marked["doc_id"].eqNullSafe(cuts[key]), "left"
     )
     touched = F.col(gone).isNotNull()
-    text = F.when(touched, _without(F.when(touched, F.col("text")), F.col(gone))).otherwise(F.col("text"))
-    columns = {"text": text}
-    out = joined.withColumns(columns).select(*[joined_column(c) for c in documents.columns])
+    text = F.when(touched, F.pandas_udf(_without, "string")(F.when(touched, F.col("text")), F.col(gone))).otherwise(F.col("text"))
+    out = joined.withColumn("text", text)
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         out = out.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), F.col("n_chars")))
-    return out.select(*[joined_column(c) for c in documents.columns])
-
-
-def joined_column(name: str):
-    return F.col("`" + name.replace("`", "``") + "`")
+    return out.select(*["`" + c.replace("`", "``") + "`" for c in documents.columns])

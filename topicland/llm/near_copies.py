@@ -281,7 +281,7 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose summed coordinate minima allow a link."""
     left = points.select(F.col("set_id").alias("a"), F.col("point").alias("p"), F.col("n_shingles").alias("n"))
     right = points.select(F.col("set_id").alias("b"), F.col("point").alias("q"), F.col("n_shingles").alias("m"))
-    shared = F.aggregate(F.zip_with("p", "q", F.least), F.lit(0), lambda total, x: total + x)
+    shared = F.aggregate(F.zip_with("p", "q", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
     return pairs.join(left, "a").join(right, "b").where((100 + percent) * shared >= percent * (F.col("n") + F.col("m"))).select("a", "b")
 
 
