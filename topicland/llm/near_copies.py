@@ -30,7 +30,7 @@ from topicland.llm import hashing
 from topicland.llm.storage import staged
 
 SHINGLE = 5
-GROUPS = 64  # coordinates of a point
+GROUPS = 128  # coordinates of a point
 SKETCH_BITS = 22  # counters for shingle frequencies, as a power of two
 LEAF = 64  # points in a leaf of the tree, and boxes in a node
 SMALL = 1_000_000  # rows of ids that may be sent to every executor
@@ -189,13 +189,23 @@ def _search(percent: int):
     return search
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are similar enough."""
+def _linked(documents: DataFrame, pairs: DataFrame, points: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of set ids whose sets are similar enough.
+
+    Whole sets are made only for pairs that their points leave in question.
+    """
+    pairs = staged(_possible(pairs.distinct(), points, percent), "near_copies")
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    ids = staged(asked.join(points, "set_id").select("set_id", F.col("doc_id").alias("id")), "near_copies")
+    ids = F.broadcast(ids) if ids.count() <= SMALL else ids
+    texts = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
+    sets = texts.mapInArrow(_sets(levels), "set_id long, check long, shingles array<long>").where("set_id = check")
+    sets = staged(sets.select("set_id", "shingles"), "near_copies")  # a row may repeat; so may its pairs
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y"))
     both = F.size("x") + F.size("y") - shared
-    return pairs.distinct().join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b")
+    return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b").distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -246,11 +256,6 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     trees = staged(posts.join(shared.hint("shuffle_hash"), "key").select("tree", "set_id").distinct(), "near_copies")
     points = single.join(trees.select("set_id").distinct(), "set_id")
     points = staged(points.select("set_id", "n_shingles", "point", "doc_id").dropDuplicates(["set_id"]), "near_copies")
-    ids = points.select("set_id", F.col("doc_id").alias("id"))
-    ids = F.broadcast(ids) if ids.count() <= SMALL else ids
-    texts = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
-    sets = texts.mapInArrow(_sets(levels), "set_id long, check long, shingles array<long>")
-    sets = staged(sets.where("set_id = check").select("set_id", "shingles").dropDuplicates(["set_id"]), "near_copies")
 
     labels, edges = points.select("set_id", F.col("set_id").alias("label")), None
     for turn in (1, 2):
@@ -258,7 +263,7 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
         centre = placed.groupBy("tree").agg(F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", F.lit(turn))).alias("centre"))
         pairs = placed.join(centre, "tree").where("label <> centre.label")
         pairs = pairs.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
-        found = staged(_linked(_possible(pairs.distinct(), points, percent), sets, percent), "near_copies")
+        found = staged(_linked(documents, pairs, points, levels, percent), "near_copies")
         edges = edges.union(found) if edges else found
         labels = _labelled(points, edges)
     placed = trees.join(labels, "set_id")
@@ -267,7 +272,7 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     rest = placed.join(apart, "tree", "left_semi").join(points, "set_id").withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
     rest = rest.select("tree", (band + F.col("guest").cast("int")).alias("band"), "guest", "set_id", "label", "n_shingles", "point")
     pairs = rest.groupBy("tree", "band").applyInArrow(_search(percent), "a long, b long")
-    found = staged(_linked(pairs.distinct(), sets, percent), "near_copies")
+    found = staged(_linked(documents, pairs, points, levels, percent), "near_copies")
     labels = _labelled(points, edges.union(found)).where("label <> set_id").withColumnRenamed("label", "group")
 
     named = rows.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
