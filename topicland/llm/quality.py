@@ -113,7 +113,7 @@ def _features(text: str) -> tuple[np.ndarray, np.ndarray]:
         if len(buckets):
             weights[k * size : (k + 1) * size] = np.bincount(buckets, minlength=size) / len(buckets) / KINDS
     used = np.flatnonzero(weights)
-    return used, weights[used]
+    return used.astype(np.int32), weights[used].astype(np.float32)
 
 
 def fit(sample: pa.Table, dimensions: int = 8, epochs: int = 3, rate: float = 0.3, seed: int = 11) -> QualityModel:

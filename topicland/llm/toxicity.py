@@ -38,7 +38,7 @@ IDENTITY_TERMS = (
 # Words are runs of ASCII letters and digits and of all other non-ASCII characters.
 _BREAKS = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
 _LETTERS = np.where(_BREAKS, np.uint64(0), np.where(hashing.LETTERS == 0, np.uint64(1), hashing.LETTERS))
-_ENDS = np.zeros(256, np.int64)
+_ENDS = np.zeros(256, np.uint8)
 _ENDS[[ord(c) for c in ".!?\n"]] = 1
 
 
@@ -69,7 +69,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scale = scale * 0x9E3779B97F4A7C15 % (1 << 64)
         if k >= 3:
             buckets[:, k - 2] = hashing.mix(head + np.uint64(k)) >> shift
-    ended = np.add.reduceat(_ENDS[data], starts)
+    ended = np.maximum.reduceat(_ENDS[data], starts)
     new = np.ones(len(starts), bool)
     new[1:] = (ended[:-1] > 0) | (rows[1:] != rows[:-1])
     first = np.flatnonzero(new)
@@ -78,9 +78,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return buckets, first, rows[first]
 
 
+def _all_tokens(texts: pa.Array, rows: int = 256) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_tokens`` of many texts, a few ``rows`` at a time to save memory."""
+    found, words = [], 0
+    for low in range(0, len(texts), rows):
+        buckets, first, row = _tokens(texts.slice(low, rows))
+        found.append((buckets, first + words, row + low))
+        words += len(buckets)
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _strengths(weights: np.ndarray, buckets: np.ndarray) -> np.ndarray:
     """What each word adds to its sentence: its weights beyond MARGIN, so that many faint ones don't add up."""
-    sums = weights[buckets].sum(1, dtype=np.float64)
+    sums = sum(weights[buckets[:, k]].astype(np.float64) for k in range(KINDS))
     return np.sign(sums) * np.maximum(np.abs(sums) - MARGIN, 0)
 
 
@@ -105,8 +115,12 @@ def _first_guess(tokens, labels: np.ndarray) -> np.ndarray:
     """Log ratios of how often toxic and other documents hold each bucket, rare ones shrunk."""
     buckets, first, rows = tokens
     row = np.repeat(rows, np.diff(np.append(first, len(buckets))))
-    seen = np.unique((row[:, None].astype(np.int64) << BITS) + buckets)
-    counts = [np.bincount(seen[labels[seen >> BITS] == k] & ((1 << BITS) - 1), minlength=1 << BITS) for k in (0, 1)]
+    counts = np.zeros((2, 1 << BITS))
+    for k in range(KINDS):  # one kind at a time takes a third of the memory
+        seen = np.unique((row.astype(np.int64) << BITS) + buckets[:, k])
+        toxic = labels[seen >> BITS] == 1
+        seen &= (1 << BITS) - 1
+        counts += [np.bincount(seen[~toxic], minlength=1 << BITS), np.bincount(seen[toxic], minlength=1 << BITS)]
     odds = np.log((counts[1] + 0.5) / ((labels == 1).sum() + 1)) - np.log((counts[0] + 0.5) / ((labels == 0).sum() + 1))
     return odds * counts[1] / (counts[1] + 10.0)
 
@@ -130,7 +144,7 @@ def fit(
         return ToxicityModel(np.zeros(1 << BITS, np.float32), prior)
     texts = sample["text"].combine_chunks()
     texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
-    tokens = buckets, first, _ = _tokens(texts)
+    tokens = buckets, first, _ = _all_tokens(texts)
     ends = np.append(first[1:], len(buckets))
     terms = _tokens(pa.array(identity_terms))[0]
     random = np.random.default_rng(seed)
