@@ -112,7 +112,9 @@ def repeated_stretches(documents: DataFrame, min_words: int) -> DataFrame:
     near = staged(near.drop("fingerprint", "at"), "line_dedup")
     place = F.struct("doc_id", "version", "line")
     first = near.groupBy("run").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
-    later = near.join(first.select("run", "a"), "run").where(place > F.col("a"))
+    # Where a text repeats its lines over and over, stretches overlap their own first occurrence: that one stays.
+    inside = F.struct("doc_id", "version").eqNullSafe(F.struct("a.doc_id", "a.version")) & (F.col("line") < F.col("a.line") + F.col("width"))
+    later = near.join(first.select("run", "a"), "run").where((place > F.col("a")) & ~inside)
     return later.groupBy("doc_id", "version").agg(F.collect_set(F.array("line", "width")).alias("gone"))
 
 
