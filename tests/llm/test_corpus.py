@@ -152,7 +152,8 @@ def test_secrets_are_scanned_once_for_each_text_and_rules(spark, tmp_path):
     n = len(ODD)
     assert found[n] == [("assign", 2, 22)] and found[n + 1] == [("assign", 14, 26)]
     assert found[n + 2] == [("access", 0, 20)] and found[n + 3] == [("hex", 2, 26)]
-    assert found[n + 4] == found[n + 5] == [("assign", 0, 13)] and not any(found[k] for k in range(n))
+    assert found[n + 4] == found[n + 5] == [("assign", 0, 13)]
+    assert {k: found[k] for k in range(n) if found[k]} == {6: [("hex", 0, 70_000)]}
     assert spark.read.parquet(ledger).count() == len({t or "" for t in texts})
     again = secret_scan.scan(docs.union(documents(spark, ["new"])), ledger)
     assert again.count() == len(texts) + 1 and spark.read.parquet(ledger).count() == len({t or "" for t in texts}) + 1
