@@ -100,7 +100,7 @@ def verdict(value: bytes | None) -> str:
             return "type_mismatch"
         errs = m.get("errors")
         if errs is not None:
-            if not isinstance(errs, list) or any(isinstance(e, (_Pairs, list)) for e in errs):
+            if not isinstance(errs, list) or isinstance(errs, _Pairs) or any(isinstance(e, (_Pairs, list)) for e in errs):
                 return "type_mismatch"
     return "ok"
 

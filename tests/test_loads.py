@@ -147,3 +147,29 @@ def test_ingest_loads_a_topic_table_until_caught_up(spark, small_dir, verdicts):
     )
     assert restarts == 0
     assert jobs.read_target(spark, target).count() == verdicts["ok"]
+
+
+def test_two_loads_into_one_table_both_land_and_a_repeated_one_adds_nothing(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    first, second = (pipeline.LoadTarget(table=table, columns=[]).load for _ in range(2))
+    assert first != second
+    for load in (first, second, first):
+        tables.append_batch(spark.range(5), table, load)
+    assert tables.read_table(spark, table).count() == 10
+
+
+def test_a_write_that_breaks_off_leaves_nothing_and_can_be_repeated(spark, tmp_path):
+    table = f"{tmp_path}/table"
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id = 99, raise_error('broken'), id) as id")
+    with pytest.raises(Exception, match="broken"):
+        tables.append_batch(failing, table, "load")
+    assert tables.append_batch(spark.range(100), table, "load")
+    assert tables.read_table(spark, table).count() == 100
+
+
+def test_streams_on_new_checkpoints_add_to_a_table_and_restarts_do_not(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/in")
+    for checkpoint in ("a", "a", "b"):
+        rows = spark.readStream.schema("id long").parquet(f"{tmp_path}/in")
+        runner.drain(runner.start_append(rows, f"{tmp_path}/table", f"{tmp_path}/{checkpoint}"))
+    assert tables.read_table(spark, f"{tmp_path}/table").count() == 6

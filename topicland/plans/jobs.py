@@ -39,7 +39,6 @@ def load_target(spark: SparkSession, sf_dir: str, run: str, table: str, **kw) ->
     return pipeline.LoadTarget(
         table=f"{run}/{table}",
         columns=_columns(spark, sf_dir, table),
-        load="load",
         quarantine=f"{run}/quarantine",
         **kw,
     )
@@ -310,7 +309,6 @@ def watermark_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     target = pipeline.LoadTarget(
         table=f"{run}/passed",
         columns=[targets.TableColumn("name", "STRING", True)],
-        load="load",
         quarantine=f"{run}/quarantine",
         carry=[*COORDINATES, "timestamp"],
     )
@@ -386,7 +384,7 @@ def multi_target_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows each target holds afterwards.
     """
     run = workspace.new_run(spark, "multi_target_fanout")
-    target = load_target(spark, sf_dir, run, LANDING)
+    target = load_target(spark, sf_dir, run, LANDING, across_batches=True)
     publish = publish_writer(f"{run}/output", "output", "fanout")
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -40,12 +40,15 @@ class LoadTarget:
     ``carry`` lists message columns (coordinates, message time) kept in front of the table
     columns. ``across_batches`` also drops messages whose coordinates an earlier batch of
     the load already handled (a file-backed stream can deliver copies in different
-    micro-batches; a broker source delivers each offset once).
+    micro-batches; a broker source delivers each offset once). ``load`` names the load: a
+    batch of one load is written once, however often it is started, and other loads into the
+    same table add to it. By default every target is a load of its own; a stream keeps its
+    load's name with its checkpoint.
     """
 
     table: str
     columns: Sequence[targets.TableColumn]
-    load: str
+    load: str = field(default_factory=lambda: f"load-{uuid.uuid4().hex[:16]}")
     quarantine: str | None = None
     keep: Sequence[str] = field(default_factory=lambda: list(KEPT_FIELDS))
     sep: str = "_"

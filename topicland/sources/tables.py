@@ -2,13 +2,14 @@
 
 A table is a folder of Parquet files, read recursively. Each load writes its rows into a
 sub-folder of its own named after the load and its batch number, and a batch whose folder
-already holds a ``_SUCCESS`` marker is skipped, so a replayed micro-batch or a resubmitted
+is there already is skipped, so a replayed micro-batch or a resubmitted
 load never adds a row twice. Rows that another writer put in the folder stay untouched and
 visible to readers.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +41,31 @@ def batch_path(table: str, load: str, batch: int) -> str:
 def append_batch(df: DataFrame, table: str, load: str, batch: int = 0) -> bool:
     """Append ``df`` to the table as batch ``batch`` of load ``load``; False if already there.
 
-    The batch folder is only visible to readers once its write job has committed, and a
-    committed batch is never written again.
+    The rows are first written to a hidden folder of the table and then renamed to the batch
+    folder, so readers see all of a batch or nothing, and an interrupted write leaves nothing
+    that a repeated one could double. A batch that is there is never written again.
     """
-    target = batch_path(table, load, batch)
-    if exists(df.sparkSession, f"{target}/_SUCCESS"):
+    spark, target = df.sparkSession, batch_path(table, load, batch)
+    if exists(spark, target):
         return False
-    df.write.mode("append").parquet(target)
+    attempt = f"{table.rstrip('/')}/_attempts/{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    source, fs = _fs_path(spark, attempt)
+    if not fs.rename(source, _fs_path(spark, target)[0]):
+        raise OSError(f"could not commit {target}")
     return True
 
 
+def load_id(spark: SparkSession, checkpoint: str, new: str) -> str:
+    """The id of the load that runs on ``checkpoint``: ``new`` at its first start, the same ever after."""
+    path, fs = _fs_path(spark, f"{checkpoint.rstrip('/')}-load")
+    if fs.exists(path):
+        return fs.listStatus(path)[0].getPath().getName()
+    if not fs.mkdirs(_fs_path(spark, f"{checkpoint.rstrip('/')}-load/{new}")[0]):
+        raise OSError(f"could not keep the load id beside {checkpoint}")
+    return new
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All rows of a Parquet-folder table, whatever sub-folder each load wrote them to."""
     reader = spark.read.option("recursiveFileLookup", "true")
