@@ -21,11 +21,33 @@ class _Pairs(list):
     """Key/value pairs of one JSON object in source order, repeats kept."""
 
 
+class _Whole(int):
+    """An integer that remembers how the message writes it."""
+
+
+class _Fraction(float):
+    """A number with a point or an exponent that remembers how the message writes it."""
+
+
+def _number(kind):
+    def parse(text):
+        number = kind(text)
+        number.text = text
+        return number
+
+    return parse
+
+
 def _reject_constant(name):
     raise ValueError(f"non-standard constant {name}")
 
 
-_decoder = json.JSONDecoder(object_pairs_hook=_Pairs, parse_constant=_reject_constant)
+_decoder = json.JSONDecoder(
+    object_pairs_hook=_Pairs,
+    parse_constant=_reject_constant,
+    parse_int=_number(_Whole),
+    parse_float=_number(_Fraction),
+)
 
 
 def _last(pairs: _Pairs) -> dict:
@@ -112,7 +134,7 @@ def _text(x):
         return "true" if x else "false"
     if isinstance(x, str):
         return x
-    return json.dumps(x)
+    return x.text
 
 
 def decode(value: bytes) -> dict:

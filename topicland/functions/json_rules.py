@@ -16,6 +16,10 @@ Python UDF. The rules follow a closed, declared ``StructType``:
 * a list field takes an array whose elements suit the element type;
 * JSON null is accepted everywhere and decodes to NULL or the declared default.
 
+A number that becomes text, or whose kind is asked for, is taken as the message writes it
+(:func:`as_written`): a variant keeps a number's value only, so ``2.0`` and ``-0`` would read
+``2`` and ``0``.
+
 Repeated keys: the last one counts. That needs ``spark.sql.variant.allowDuplicateKeys``,
 which :func:`enable_last_key_wins` sets on the session before a parse is planned.
 """
@@ -34,6 +38,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
 )
 
@@ -90,13 +95,18 @@ def is_integer_number(k: Column) -> Column:
     return k.isin(["TINYINT", "SMALLINT", "INT", "BIGINT"]) | k.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
-def json_kind(k: Column) -> Column:
-    """Coarse JSON kind of a value: string, integer, fraction, boolean, null, object, array."""
+def json_kind(k: Column, written: Column) -> Column:
+    """Coarse JSON kind of a value: string, integer, fraction, boolean, null, object, array.
+
+    ``written`` is the value's text in the message, needed for numbers only: one with a point
+    or an exponent is a fraction, whatever its value.
+    """
     return (
         F.when(k.isNull(), F.lit(None))
         .when(k == "STRING", "string")
         .when(k == "BOOLEAN", "boolean")
         .when(k == "VOID", "null")
+        .when(is_number(k) & written.rlike("[.eE]"), "fraction")
         .when(is_integer_number(k), "integer")
         .when(is_number(k), "fraction")
         .when(is_object(k), "object")
@@ -114,7 +124,7 @@ def _as_text(v: Column) -> Column:
 
 
 def _cast_text(text: Column, sql_type: str) -> Column:
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast(sql_type))
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast(sql_type))
 
 
 def _scalar_ok(v: Column, k: Column, dtype: DataType) -> Column:
@@ -131,9 +141,9 @@ def _scalar_ok(v: Column, k: Column, dtype: DataType) -> Column:
     raise TypeError(f"unsupported declared type {dtype.simpleString()}")
 
 
-def _decode_scalar(v: Column, k: Column, dtype: DataType) -> Column:
+def _decode_scalar(v: Column, k: Column, dtype: DataType, written: Column) -> Column:
     if isinstance(dtype, StringType):
-        return _as_text(v)
+        return F.when(is_number(k), written).otherwise(_as_text(v))
     if isinstance(dtype, BooleanType):
         return F.when(k == "STRING", _as_text(v) == "true").otherwise(F.try_variant_get(v, "$", "boolean"))
     if isinstance(dtype, (IntegerType, LongType)):
@@ -163,12 +173,47 @@ def items_of(path: str) -> Column:
     return F.col(_name("_a_", path))
 
 
-def field_stages(schema: StructType, json: Column) -> list[list[Column]]:
+# Everything up to the next number outside a string, then that number.
+_NEXT_NUMBER = r'''(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'''
+
+
+def as_written(path: str) -> Column:
+    """The scalar at ``path``, or the list's elements, as the message writes them.
+
+    Only set for messages that hold a number in a place where its text matters.
+    """
+    return F.col("_written." + ".".join(f"`{name}`" for name in path.split(".")))
+
+
+def _text_type(dtype: DataType) -> DataType:
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _text_type(f.dataType)) for f in dtype.fields])
+    return ArrayType(StringType()) if isinstance(dtype, ArrayType) else StringType()
+
+
+def _number_text_matters(path: str, dtype: DataType) -> Column:
+    k = kind_of(path)
+    if isinstance(dtype, StructType):
+        return _any([_number_text_matters(f"{path}.{f.name}", f.dataType) for f in dtype.fields])
+    if isinstance(dtype, ArrayType):
+        return F.coalesce(F.exists(items_of(path), lambda e: is_number(kind(e))), F.lit(False))
+    plain = F.lit(False) if isinstance(dtype, StringType) else k.isin(["TINYINT", "SMALLINT", "INT", "BIGINT"])
+    return F.coalesce(is_number(k) & ~plain, F.lit(False))
+
+
+def _written(schema: StructType, text: Column) -> Column:
+    """The message with every leaf as text; read only where :func:`as_written` is needed."""
+    matters = _any([_number_text_matters(f.name, f.dataType) for f in schema.fields])
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.when(matters, F.from_json(quoted, _text_type(schema))).alias("_written")
+
+
+def field_stages(schema: StructType, json: Column, text: Column) -> list[list[Column]]:
     """Projections that pull each declared field out of the parsed message exactly once.
 
     Stage ``i`` extracts the variants at depth ``i`` and the kinds (and array items) of
     depth ``i - 1``, so every later rule reads a ready column instead of walking the
-    variant again.
+    variant again. The last stage adds the numbers as written.
     """
     stages: list[list[Column]] = []
     level = [(f.name, f.dataType, field(json, f.name)) for f in schema.fields]
@@ -188,7 +233,7 @@ def field_stages(schema: StructType, json: Column) -> list[list[Column]]:
                 for f in dtype.fields:
                     nxt.append((f"{path}.{f.name}", f.dataType, field(value_of(path), f.name)))
         level = nxt
-    return stages
+    return [*stages, [_written(schema, text)]]
 
 
 def _type_ok_at(path: str, dtype: DataType) -> Column:
@@ -244,8 +289,12 @@ def _decode_at(path: str, dtype: DataType, defaults: Mapping[str, Any]) -> Colum
         return F.when(is_object(k), _decode_struct(path + ".", dtype, defaults))
     if isinstance(dtype, ArrayType):
         elem_type = dtype.elementType
-        return F.when(is_array(k), F.transform(items_of(path), lambda e: _decode_scalar(e, kind(e), elem_type)))
-    return _decode_scalar(value_of(path), k, dtype)
+        written = as_written(path)
+        return F.when(
+            is_array(k),
+            F.transform(items_of(path), lambda e, i: _decode_scalar(e, kind(e), elem_type, F.get(written, i))),
+        )
+    return _decode_scalar(value_of(path), k, dtype, as_written(path))
 
 
 def _decode_struct(prefix: str, dtype: StructType, defaults: Mapping[str, Any]) -> Column:

@@ -60,9 +60,14 @@ class Parsed:
         """Kind of the variant at a declared dotted path (SQL NULL when absent)."""
         return J.kind_of(path)
 
-    def items(self, path: str) -> Column:
-        """Elements of the list at a declared dotted path, as variants."""
-        return J.items_of(path)
+    def json_kind(self, path: str) -> Column:
+        """JSON kind of the scalar at a declared dotted path (SQL NULL when absent)."""
+        return J.json_kind(J.kind_of(path), J.as_written(path))
+
+    def item_kinds(self, path: str) -> Column:
+        """JSON kinds of the elements of the list at a declared dotted path."""
+        written = J.as_written(path)
+        return F.transform(J.items_of(path), lambda e, i: J.json_kind(J.kind(e), F.get(written, i)))
 
 
 def derive(
@@ -90,7 +95,7 @@ def derive(
         J.parse(text).alias(JSON),
         J.object_keys(text).alias(KEYS),
     )
-    for stage in J.field_stages(schema, F.col(JSON)):
+    for stage in J.field_stages(schema, F.col(JSON), F.col(TEXT)):
         parsed = parsed.select("*", *stage)
     named = facts(Parsed(value, schema, defaults))
     names = list(named)

@@ -129,7 +129,7 @@ def retry_pairs(messages: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
 
 
 def late_rows(messages: DataFrame, bound_seconds: int = 20, bucket: int = DEFAULT_BUCKET) -> DataFrame:
-    """Per partition: messages, rows more than the bound behind the running maximum, largest shortfall."""
+    """Per partition: messages, rows more than the bound behind the running maximum, largest shortfall of any row."""
     rows = with_running_max_before(messages.select(*PARTITION, "offset", "timestamp"), "timestamp", bucket=bucket)
     shortfall = _micros_between_as_millis(F.col("running_max"), F.col("timestamp"))
     late = F.col("running_max").isNotNull() & (
@@ -138,5 +138,5 @@ def late_rows(messages: DataFrame, bound_seconds: int = 20, bucket: int = DEFAUL
     return rows.groupBy(*PARTITION).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(late).alias("late_rows"),
-        F.coalesce(F.max(F.when(late, shortfall)), F.lit(0)).cast("bigint").alias("max_lateness_ms"),
+        F.greatest(F.max(shortfall), F.lit(0)).cast("bigint").alias("max_lateness_ms"),
     )

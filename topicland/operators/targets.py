@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 
 from topicland.schemas import META, STAMP_COLUMN
 
-NAME_RULE = r"^[A-Za-z0-9_]+$"
+NAME_RULE = "[A-Za-z0-9_]+"  # the whole name
 
 # Fields a load can offer a table: the kept strings, the stamp, and the flattened block.
 LOADED_FIELDS = StructType(
@@ -125,16 +125,25 @@ def _name_ok(name: str) -> bool:
 
 
 def conform(df: DataFrame, columns: Sequence[TableColumn], carry: Sequence[str] = ()) -> DataFrame:
-    """Fit rows to a table's columns by case-insensitive name, refusing an unusable table.
+    """Fit rows to a table's columns by case-insensitive name, refusing an unusable table."""
+    refuse_unusable(df, columns, carry)
+    return fit(df, columns, carry)
+
+
+def refuse_unusable(df: DataFrame, columns: Sequence[TableColumn], carry: Sequence[str] = ()) -> None:
+    """Raise :class:`TargetRefused` if the table cannot take rows of ``df``'s schema."""
+    reason, _ = check_columns(columns, StructType([f for f in df.schema.fields if f.name not in carry]))
+    if reason is not None:
+        raise TargetRefused(f"target table refused: {reason}")
+
+
+def fit(df: DataFrame, columns: Sequence[TableColumn], carry: Sequence[str] = ()) -> DataFrame:
+    """Rows with a table's columns, for a table that :func:`refuse_unusable` has let pass.
 
     Output columns are the table's, in order, with its names and types; columns without a
     value are NULL and fields the table lacks are dropped. ``carry`` columns (message
     coordinates, say) are kept in front and take no part in the binding.
     """
-    offered = StructType([StructField(f.name, f.dataType, f.nullable) for f in df.schema.fields if f.name not in carry])
-    reason, _ = check_columns(columns, offered)
-    if reason is not None:
-        raise TargetRefused(f"target table refused: {reason}")
     by_name = {f.name.lower(): f.name for f in df.schema.fields if f.name not in carry}
     out = [F.col(c) for c in carry]
     for c in columns:
@@ -166,7 +175,7 @@ def check_targets(target_columns: DataFrame, offered: StructType = LOADED_FIELDS
     ok_type = _widens_expr(F.col("field_type"), F.col("data_type"))
     per_column = joined.select(
         "table_name",
-        (~F.col("column_name").rlike(NAME_RULE)).alias("bad_name"),
+        (~F.col("column_name").rlike(rf"^{NAME_RULE}\z")).alias("bad_name"),
         (F.col("field_key").isNotNull() & ~ok_type).alias("bad_type"),
         (~F.col("nullable") & (F.col("field_key").isNull() | F.col("field_nullable"))).alias("bad_null"),
         F.col("field_key").isNotNull().alias("matches"),

@@ -17,7 +17,7 @@ from topicland.functions.time import utc_day
 from topicland.operators import joins, records, targets, transforms
 from topicland.plans import pipeline
 from topicland.plans.reports import read_messages, read_table
-from topicland.schemas import COORDINATES, ENRICHED, MESSAGE, RECORD, STAMP_COLUMN
+from topicland.schemas import COORDINATES, MESSAGE, RECORD, STAMP_COLUMN
 from topicland.sources import tables, topic, workspace
 from topicland.streaming import runner
 
@@ -176,9 +176,11 @@ def resume_from_committed_offsets(spark: SparkSession, sf_dir: str, group: str =
     pending = messages.join(starts, on=["topic", "partition"]).where(F.col("offset") >= F.col("start_offset"))
     pending = pending.drop("start_offset")
     run = workspace.new_run(spark, "resume_from_committed_offsets")
-    target = load_target(spark, sf_dir, run, LANDING, carry=COORDINATES)
+    # The load notes the messages it took, good or bad: the new positions come from those.
+    target = load_target(spark, sf_dir, run, LANDING, carry=COORDINATES, across_batches=True)
     pipeline.load(pending, target)
-    positions = commits.new_positions(pending.select(*COORDINATES), group)
+    taken = tables.read_table(spark, target.seen, StructType([MESSAGE[c] for c in COORDINATES]))
+    positions = commits.new_positions(taken, group)
     tables.append_batch(positions, f"{run}/committed_offsets", "commit", 0)
     return read_target(spark, target).select(*COORDINATES, "name", "planet", "galaxy")
 
@@ -336,70 +338,54 @@ def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: in
     return read_target(spark, target)
 
 
-def _encoded_ok(df: DataFrame, at_millis: int | None = None) -> DataFrame:
-    """Good messages, projected and stamped, encoded as keyless messages of the record JSON."""
-    good = df.where(F.col("verdict") == "ok")
-    enriched = transforms.enrich(good, at_millis=at_millis)
-    return transforms.encode_json(enriched, [f.name for f in ENRICHED.fields])
-
+def publish_target(run: str, **kw) -> pipeline.PublishTarget:
+    """The topic ``output`` as a table under the run folder, with a quarantine for bad messages."""
+    return pipeline.PublishTarget(topic="output", path=f"{run}/output", quarantine=f"{run}/quarantine", **kw)
 
-def publish_writer(path: str, output_topic: str, load: str, at_millis: int | None = None):
-    """A ``foreachBatch`` function publishing a batch's good messages to a topic table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        encoded = _encoded_ok(records.distinct_messages(batch), at_millis)
-        out = topic.as_messages(encoded, output_topic)
-        tables.append_batch(out, path, load, int(batch_id))
 
-    return write
+def read_published(spark: SparkSession, target: pipeline.PublishTarget) -> DataFrame:
+    """The messages a job has published to a topic table."""
+    return tables.read_table(spark, target.path, ddl_schema(spark, topic.PUBLISHED_SCHEMA))
 
 
 def topic_republish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Decode, project and stamp good messages, then publish them as compact JSON to ``output``."""
+    """Stream the topic's good messages, projected and stamped, to ``output`` as compact JSON; bad ones to quarantine."""
     run = workspace.new_run(spark, "topic_republish")
-    classified = records.classify(stream_source(spark, sf_dir), keep=COORDINATES)
-    query = (
-        classified.writeStream.option("checkpointLocation", f"{run}/checkpoint")
-        .foreachBatch(publish_writer(f"{run}/output", "output", "publish"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    runner.drain(query)
-    return tables.read_table(spark, f"{run}/output", ddl_schema(spark, topic.PUBLISHED_SCHEMA))
+    target = publish_target(run)
+    runner.drain(runner.start_load(stream_source(spark, sf_dir), target, f"{run}/checkpoint", available_now=True))
+    return read_published(spark, target)
 
 
-def topic_publish(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Publish the encoded records (fixed clock) as keyless messages to ``output``, read back."""
+def topic_publish(spark: SparkSession, sf_dir: str, at_millis: int = FIXED_CLOCK) -> DataFrame:
+    """Stream the encoded records (nested block kept, fixed clock) to ``output`` as keyless messages, read back."""
     run = workspace.new_run(spark, "topic_publish")
-    encoded = json_encode(spark, sf_dir).select("value")
-    topic.publish(topic.as_messages(encoded, "output"), path=f"{run}/output", load="publish")
-    return tables.read_table(spark, f"{run}/output", ddl_schema(spark, topic.PUBLISHED_SCHEMA))
+    target = publish_target(run, keep=[f.name for f in RECORD.fields])
+    stream = runner.start_load(
+        stream_source(spark, sf_dir), target, f"{run}/checkpoint", available_now=True, at_millis=at_millis
+    )
+    runner.drain(stream)
+    return read_published(spark, target)
 
 
 def multi_target_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One stream of the topic feeding the landing table and the republished topic.
+    """One stream of the topic feeding the landing table and the republished topic; both read back.
 
-    Each micro-batch is classified once and persisted; the landing table and the output
-    topic each log the batches they committed, so a replay repeats neither. Returns the
-    rows each target holds afterwards.
+    Every micro-batch is read and checked once. Each target keeps its own committed batches, so
+    a batch replayed after a failure adds only what a target still lacks.
     """
     run = workspace.new_run(spark, "multi_target_fanout")
-    target = load_target(spark, sf_dir, run, LANDING, across_batches=True)
-    publish = publish_writer(f"{run}/output", "output", "fanout")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            pipeline.write_batch(batch, target, int(batch_id))
-            publish(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    runner.drain(runner.start_load(stream_source(spark, sf_dir), target, f"{run}/checkpoint", writer=write))
-    landed = read_target(spark, target).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(LANDING).alias("target"), "rows")
-    published = tables.read_table(spark, f"{run}/output", ddl_schema(spark, topic.PUBLISHED_SCHEMA))
-    out = published.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("output").alias("target"), "rows")
-    return landed.unionByName(out)
+    published = publish_target(run)
+    target = load_target(spark, sf_dir, run, LANDING, also=[published.output()])
+    runner.drain(runner.start_load(stream_source(spark, sf_dir), target, f"{run}/checkpoint"))
+    return read_fanout(spark, target, published)
+
+
+def read_fanout(spark: SparkSession, table: pipeline.LoadTarget, published: pipeline.PublishTarget) -> DataFrame:
+    """The rows of a landing table and of a published topic, each with the name of its target."""
+    fields = ddl_schema(spark, f"name string, planet string, galaxy string, {STAMP_COLUMN} bigint")
+    messages = read_published(spark, published).select(F.from_json(F.col("value").cast("string"), fields).alias("m"))
+    landed = read_target(spark, table).select(F.lit(LANDING).alias("target"), *fields.names)
+    return landed.unionByName(messages.select(F.lit(published.topic).alias("target"), "m.*"))
 
 
 def start_windowed_counts(

@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,81 +24,174 @@ from pyspark.sql.types import StructType
 
 from topicland.operators import records, targets, transforms
 from topicland.schemas import COORDINATES, KEPT_FIELDS, RECORD, RECORD_DEFAULTS, REJECTED, STAMP_COLUMN
-from topicland.sources import tables
+from topicland.sources import tables, topic
 
-QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "verdict"]
 _COORDINATE_SCHEMA = "topic string, partition int, offset bigint"
 
 
-@dataclass
-class LoadTarget:
-    """Where and how a load writes.
-
-    ``columns`` is the target table's definition; ``keep`` the record fields the projection
-    keeps (others reach the table as NULL); ``sep`` joins a struct and its fields when
-    flattening. ``on_error="fail"`` stops the load on the first rejected message,
-    ``"quarantine"`` writes rejected messages to ``quarantine`` and carries on.
-    ``carry`` lists message columns (coordinates, message time) kept in front of the table
-    columns. ``across_batches`` also drops messages whose coordinates an earlier batch of
-    the load already handled (a file-backed stream can deliver copies in different
-    micro-batches; a broker source delivers each offset once). ``load`` names the load: a
-    batch of one load is written once, however often it is started, and other loads into the
-    same table add to it. By default every target is a load of its own; a stream keeps its
-    load's name with its checkpoint.
+@dataclass(frozen=True)
+class Output:
+    """One place that prepared messages go to.
+
+    ``rows`` makes its rows from a batch of them, ``append`` writes those as a batch of a load:
+    ``append(rows, load, batch)``. A batch that is written already must not be added again.
+    """
+
+    rows: Callable[[DataFrame], DataFrame]
+    append: Callable[[DataFrame, str, int], object]
+
+
+def into_table(path: str) -> Callable[[DataFrame, str, int], object]:
+    """An ``append`` for a Parquet-folder table."""
+    return lambda rows, load, batch: tables.append_batch(rows, path, load, batch)
+
+
+@dataclass(kw_only=True)
+class Target:
+    """What a job takes from a topic, and what becomes of messages it cannot take.
+
+    ``schema`` and ``defaults`` declare the record; ``keep`` names the record fields the
+    projection keeps (others are NULL). ``on_error="fail"`` stops the job on the first
+    rejected message, ``"quarantine"`` writes rejected messages to ``quarantine`` and
+    carries on. ``across_batches`` also drops messages whose coordinates an earlier batch
+    already handled (a file-backed stream can deliver copies in different micro-batches; a
+    broker source delivers each offset once). ``load`` names the load: a batch of one load
+    is written once, however often it is started, and other loads into the same place add to
+    it. By default every target is a load of its own; a stream keeps its load's name with
+    its checkpoint. ``also`` lists further outputs fed by the same batches.
     """
 
-    table: str
-    columns: Sequence[targets.TableColumn]
     load: str = field(default_factory=lambda: f"load-{uuid.uuid4().hex[:16]}")
     quarantine: str | None = None
     keep: Sequence[str] = field(default_factory=lambda: list(KEPT_FIELDS))
-    sep: str = "_"
     on_error: str = "quarantine"
-    carry: Sequence[str] = ()
     schema: StructType = RECORD
+    defaults: Mapping[str, Any] = field(default_factory=lambda: RECORD_DEFAULTS)
     across_batches: bool = False
+    also: Sequence[Output] = ()
+
+    @property
+    def folder(self) -> str:
+        """Folder for the job's own notes: hidden sub-folders that readers of a table there don't see."""
+        raise NotImplementedError
 
     @property
     def seen(self) -> str:
-        """Log of the coordinates this load has handled, inside the table folder.
+        """Log of the coordinates that batches have handled."""
+        return f"{self.folder.rstrip('/')}/_coordinates"
+
+    def output(self) -> Output:
+        """Where good messages go."""
+        raise NotImplementedError
 
-        Readers of the table never see it: Spark skips folders whose name starts with ``_``.
-        """
-        return f"{self.table.rstrip('/')}/_coordinates"
+    def outputs(self) -> list[Output]:
+        found = [self.output(), *self.also]
+        if self.on_error == "quarantine":
+            found.append(Output(quarantine_rows, into_table(self.quarantine)))
+        if self.across_batches:  # last, so that a batch is noted only when all of it is written
+            found.append(Output(lambda prepared: prepared.select(*COORDINATES), into_table(self.seen)))
+        return found
 
-    def check(self) -> None:
-        """Refuse an unusable table before any row is read or written."""
-        reason, _ = targets.check_columns(self.columns, targets.LOADED_FIELDS)
-        if reason is not None:
-            raise targets.TargetRefused(f"target table refused: {reason}")
+    def check(self, prepared: DataFrame) -> None:
+        """Refuse an unusable target before any row is read or written."""
         if self.on_error not in ("fail", "quarantine"):
             raise ValueError("on_error must be 'fail' or 'quarantine'")
         if self.on_error == "quarantine" and not self.quarantine:
-            raise ValueError("a quarantining load needs a quarantine table")
+            raise ValueError("a quarantining job needs a quarantine table")
+
+
+@dataclass(kw_only=True)
+class LoadTarget(Target):
+    """A table that good messages land in.
+
+    ``columns`` is the table's definition; ``sep`` joins a struct and its fields when
+    flattening. ``carry`` lists message columns (coordinates, message time) kept in front of
+    the table columns. ``enrich`` may add columns to the stamped records before they are
+    flattened. ``append`` writes a batch to a table that is not a Parquet folder, say a
+    database's (see :class:`Output`); ``table`` is then only the folder for the job's notes.
+    """
 
+    table: str
+    columns: Sequence[targets.TableColumn]
+    sep: str = "_"
+    carry: Sequence[str] = ()
+    enrich: Callable[[DataFrame], DataFrame] | None = None
+    append: Callable[[DataFrame, str, int], object] | None = None
 
-def prepare(messages: DataFrame, target: LoadTarget, at_millis: int | None = None) -> DataFrame:
+    @property
+    def folder(self) -> str:
+        return self.table
+
+    def output(self) -> Output:
+        return Output(lambda prepared: table_rows(prepared, self), self.append or into_table(self.table))
+
+    def check(self, prepared: DataFrame) -> None:
+        super().check(prepared)
+        targets.refuse_unusable(_flat_rows(prepared, self), self.columns, self.carry)
+
+
+@dataclass(kw_only=True)
+class PublishTarget(Target):
+    """A topic that good messages are published to again, as compact JSON without a key.
+
+    ``fmt`` and ``options`` are the topic's (see :func:`topicland.sources.topic.publish`); a
+    file format writes a topic table at ``path``. For a broker, ``path`` only holds the job's
+    notes. A broker may get a message again after a failure.
+    """
+
+    topic: str
+    path: str
+    fmt: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def folder(self) -> str:
+        return self.path
+
+    def output(self) -> Output:
+        def append(rows: DataFrame, load: str, batch: int) -> None:
+            topic.publish(rows, self.fmt, self.path, dict(self.options), load, batch)
+
+        return Output(lambda prepared: topic.as_messages(encoded_records(prepared, self), self.topic), append)
+
+
+def prepare(messages: DataFrame, target: Target, at_millis: int | None = None) -> DataFrame:
     """Per-message columns of the load: coordinates, time, verdict, raw value if rejected, record, stamp."""
     keep = [*COORDINATES, "timestamp"]
     df = records.classify(
-        messages, keep=keep, schema=target.schema, defaults=RECORD_DEFAULTS, raw_if_rejected=True, fields=target.keep
+        messages, keep=keep, schema=target.schema, defaults=target.defaults, raw_if_rejected=True, fields=target.keep
     )
     if target.on_error == "fail":
         df = records.fail_on_rejected(df)
     return transforms.stamp(df, STAMP_COLUMN, at_millis)
 
 
+def _good_records(prepared: DataFrame, target: Target, carry: Sequence[str] = ()) -> DataFrame:
+    """The projected records and their stamp, of the prepared messages whose verdict is ok."""
+    good = prepared.where(F.col("verdict") == "ok")
+    absent = [f for f in target.schema.fields if f.name not in good.columns]
+    present = good.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in absent])
+    return transforms.project(present, target.keep, target.schema, carry=[*carry, STAMP_COLUMN])
+
+
+def _flat_rows(prepared: DataFrame, target: LoadTarget) -> DataFrame:
+    rows = _good_records(prepared, target, target.carry)
+    rows = target.enrich(rows) if target.enrich else rows
+    while any(isinstance(f.dataType, StructType) for f in rows.schema.fields):
+        rows = transforms.flatten(rows, sep=target.sep)
+    return rows
+
+
 def table_rows(prepared: DataFrame, target: LoadTarget) -> DataFrame:
     """Rows for the table from the prepared messages whose verdict is ok."""
-    good = prepared.where(F.col("verdict") == "ok")
-    carry = list(target.carry)
-    record = [f.name for f in target.schema.fields]
-    present = good if all(c in good.columns for c in record) else good.select(
-        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema.fields if f.name not in good.columns]
-    )
-    projected = transforms.project(present, target.keep, target.schema, carry=[*carry, STAMP_COLUMN])
-    flat = transforms.flatten(projected, sep=target.sep)
-    return targets.conform(flat, target.columns, carry=carry)
+    return targets.fit(_flat_rows(prepared, target), target.columns, carry=target.carry)
+
+
+def encoded_records(prepared: DataFrame, target: Target) -> DataFrame:
+    """One JSON ``value`` for each good message: the scalar fields, the stamp, then the nested blocks."""
+    nested = [f.name for f in target.schema.fields if isinstance(f.dataType, StructType)]
+    plain = [f.name for f in target.schema.fields if f.name not in nested]
+    return transforms.encode_json(_good_records(prepared, target), [*plain, STAMP_COLUMN, *nested])
 
 
 def quarantine_rows(prepared: DataFrame) -> DataFrame:
@@ -106,37 +200,33 @@ def quarantine_rows(prepared: DataFrame) -> DataFrame:
     return rejected.select("topic", "partition", "offset", "timestamp", F.col("raw").alias("value"), "verdict")
 
 
-def write_batch(prepared: DataFrame, target: LoadTarget, batch: int = 0) -> None:
-    """Write one batch of prepared messages: good rows to the table, rejected ones to quarantine.
+def write_batch(prepared: DataFrame, target: Target, batch: int = 0) -> None:
+    """Write one batch of prepared messages: good ones to the target, rejected ones to quarantine.
 
     Copies of a message are dropped first. When the batch feeds more than one output, the
-    de-duplicated batch is staged once as Parquet in a hidden folder of the table (a
+    de-duplicated batch is staged once as Parquet in a hidden folder of the target (a
     written table survives the loss of an executor, and adaptive execution sizes its
-    files), both outputs read it, and the staging folder is removed afterwards. Each output
+    files), all outputs read it, and the staging folder is removed afterwards. Each output
     is written as its own keyed batch, so a replay adds nothing.
     """
+    spark, outputs = prepared.sparkSession, target.outputs()
     distinct = records.distinct_messages(prepared)
-    shared = target.on_error == "quarantine" or target.across_batches
     staging = None
-    if shared:
-        spark = prepared.sparkSession
-        staging = f"{target.table.rstrip('/')}/_staging/{target.load}-{batch:010d}-{uuid.uuid4().hex[:12]}"
+    if len(outputs) > 1:
+        staging = f"{target.folder.rstrip('/')}/_staging/{target.load}-{batch:010d}-{uuid.uuid4().hex[:12]}"
         distinct.write.parquet(staging)
         distinct = spark.read.parquet(staging)
     try:
         if target.across_batches:
             distinct = _unseen(distinct, target)
-        tables.append_batch(table_rows(distinct, target), target.table, target.load, batch)
-        if target.on_error == "quarantine":
-            tables.append_batch(quarantine_rows(distinct), target.quarantine, target.load, batch)
-        if target.across_batches:
-            tables.append_batch(distinct.select(*COORDINATES), target.seen, target.load, batch)
+        for output in outputs:
+            output.append(output.rows(distinct), target.load, batch)
     finally:
         if staging is not None:
-            tables.remove_own(prepared.sparkSession, staging)
+            tables.remove_own(spark, staging)
 
 
-def _unseen(batch: DataFrame, target: LoadTarget) -> DataFrame:
+def _unseen(batch: DataFrame, target: Target) -> DataFrame:
     """The batch's messages whose coordinates no earlier batch of the load handled.
 
     The log is read only within the batch's offset range of each partition (one small
@@ -157,15 +247,16 @@ def _unseen(batch: DataFrame, target: LoadTarget) -> DataFrame:
     return batch.join(seen, on=COORDINATES, how="left_anti")
 
 
-def load(messages: DataFrame, target: LoadTarget, at_millis: int | None = None) -> None:
-    """Batch load of a whole topic into the target table (one batch)."""
-    target.check()
-    write_batch(prepare(messages, target, at_millis), target, 0)
+def load(messages: DataFrame, target: Target, at_millis: int | None = None) -> None:
+    """Batch load of a whole topic into the target (one batch)."""
+    prepared = prepare(messages, target, at_millis)
+    target.check(prepared)
+    write_batch(prepared, target, 0)
 
 
 def load_with_restarts(
     messages: DataFrame,
-    target: LoadTarget,
+    target: Target,
     restarts: int = 3,
     delay_s: float = 10.0,
     at_millis: int | None = None,
@@ -175,7 +266,7 @@ def load_with_restarts(
     A failed attempt commits nothing, and the batch is keyed, so an attempt after a
     partial failure neither loses nor repeats rows. The last failure is raised.
     """
-    target.check()
+    target.check(prepare(messages, target, at_millis))
     for attempt in range(restarts + 1):
         try:
             load(messages, target, at_millis)

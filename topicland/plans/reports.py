@@ -16,7 +16,7 @@ from topicland.functions.text import unify_label, unify_name
 from topicland.functions.time import utc_day, utc_day_of_millis, utc_hour
 from topicland.operators import commits, joins, records, sequence
 from topicland.schemas import COORDINATES, META, RECORD, REJECTED
-from topicland.sources import topic
+from topicland.sources import tables, topic, workspace
 
 PARTITION = ["topic", "partition"]
 
@@ -70,7 +70,10 @@ def rejected_by_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def dead_letter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every rejected message with its verdict and raw text (invalid UTF-8 replaced)."""
+    """Write every rejected message to a quarantine table, with its verdict and raw text; return the table.
+
+    Invalid UTF-8 is replaced in the text.
+    """
     df = records.classify(
         read_messages(spark, sf_dir),
         keep=[*COORDINATES, "timestamp", "key"],
@@ -78,9 +81,12 @@ def dead_letter_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
         raw_if_rejected=True,
     )
     rejected = records.distinct_messages(df).where(F.col("verdict").isin(REJECTED))
-    return rejected.select(
+    letters = rejected.select(
         *COORDINATES, "timestamp", "key", F.make_valid_utf8(F.col("raw").cast("string")).alias("raw"), "verdict"
     )
+    quarantine = workspace.new_run(spark, "dead_letter_messages") + "/quarantine"
+    tables.append_batch(letters, quarantine, "letters")
+    return tables.read_table(spark, quarantine, letters.schema)
 
 
 def unknown_key_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,14 +154,14 @@ def coercion_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
         block = J.is_object(p.leaf_kind("ase_internal"))
         out = {}
         for path in strings:
-            kind = J.json_kind(p.leaf_kind(path))
+            kind = p.json_kind(path)
             coerced = kind.isin("integer", "fraction", "boolean")
             out["c_" + path.replace(".", "__")] = F.when(coerced & (block if "." in path else F.lit(True)), kind)
-        valid = J.json_kind(p.leaf_kind("ase_internal.valid"))
+        valid = p.json_kind("ase_internal.valid")
         out["c_ase_internal__valid"] = F.when(block & valid.isin("string", "integer", "fraction"), valid)
-        version = J.json_kind(p.leaf_kind("ase_internal.schemaVersion"))
+        version = p.json_kind("ase_internal.schemaVersion")
         out["c_ase_internal__schemaVersion"] = F.when(block & version.isin("string", "fraction"), version)
-        items = F.transform(p.items("ase_internal.errors"), lambda e: J.json_kind(J.kind(e)))
+        items = p.item_kinds("ase_internal.errors")
         out["c_errors"] = F.when(block, F.filter(items, lambda k: k.isin("integer", "fraction", "boolean")))
         return out
 
@@ -288,7 +294,7 @@ def planet_galaxy_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def event_time_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per UTC day: good messages, parseable record times, and the largest skew in seconds."""
-    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
     good = _good(spark, sf_dir, keep=[*COORDINATES, "timestamp"], fields=["ase_internal"])
     text = F.col("ase_internal.timestamp")
     record_time = F.when(text.rlike(pattern), text.try_cast("timestamp"))

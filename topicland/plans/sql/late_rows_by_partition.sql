@@ -11,5 +11,5 @@ l AS (
   FROM r
 )
 SELECT topic, "partition", count(*) AS messages, count(*) FILTER (WHERE late) AS late_rows,
-       coalesce(max(shortfall) FILTER (WHERE late), 0) AS max_lateness_ms
+       greatest(max(shortfall), 0) AS max_lateness_ms
 FROM l GROUP BY topic, "partition"

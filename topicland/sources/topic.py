@@ -39,16 +39,16 @@ def kafka_options(
     ``authenticated`` adds the SASL/SSL settings; ``extra`` (credentials, trust stores, ...)
     comes from the caller and overrides anything else.
     """
-    options = {
-        "kafka.bootstrap.servers": bootstrap_servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "failOnDataLoss": "true",
-    }
-    if authenticated:
-        options.update(AUTHENTICATED_OPTIONS)
-    options.update(extra or {})
-    return options
+    source = {"subscribe": topic, "startingOffsets": "earliest", "failOnDataLoss": "true"}
+    return {**sink_options(bootstrap_servers, authenticated), **source, **(extra or {})}
+
+
+def sink_options(
+    bootstrap_servers: str, authenticated: bool = False, extra: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """Options for publishing to a broker; the messages themselves name their topic."""
+    login = AUTHENTICATED_OPTIONS if authenticated else {}
+    return {"kafka.bootstrap.servers": bootstrap_servers, **login, **(extra or {})}
 
 
 def read_topic(
@@ -100,7 +100,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-
 # Columns of a published message: no key, the encoded value, the topic.
 PUBLISHED_SCHEMA = "key binary, value binary, topic string"
 
