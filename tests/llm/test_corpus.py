@@ -20,6 +20,7 @@ from topicland.llm import (
     token_counts,
     toxicity,
 )
+from topicland.llm.storage import spread_join
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 ODD = [None, "", " \n\t ", "word", "one two three four", "É é ß 　 x", "a" * 70_000, "same words here\n" * 400]
@@ -70,6 +71,14 @@ def test_repeated_passages_go_but_their_first_copy_stays(spark):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) and r.key == "extra" for r in rows.values())
 
 
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_joins_with_frequent_keys_equal_plain_ones(spark, how):
+    rows = spark.range(1000).selectExpr("if(id % 3 = 0, 0, id % 40) as key", "id")
+    found = rows.where("key < 30").groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("last"))
+    got = spread_join(rows, found, "key", how, parts=10).collect()
+    assert sorted(got) == sorted(rows.join(found.drop("n"), "key", how).collect())
+
+
 def test_benchmark_items_are_found_whatever_their_case_and_punctuation(spark):
     items = [prose(k, n) for k, n in ((10, 14), (11, 36), (12, 60))] + [None, "", "too short"]
     texts = [*ODD, prose(20, 200), prose(21, 9) + " " + items[0].upper() + ". " + prose(22, 50), items[1], prose(23, 30) + "\n" + edited(items[2], 30), edited(items[1], 8, 20)]

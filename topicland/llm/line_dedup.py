@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicland.llm import hashing
-from topicland.llm.storage import free_name, staged
+from topicland.llm.storage import free_name, spread_join, staged
 
 _NEWLINE = np.arange(256) == 10
 _BYTES = np.random.Generator(np.random.PCG64(13)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -107,14 +107,17 @@ def repeated_stretches(documents: DataFrame, min_words: int) -> DataFrame:
         "line_dedup",
     )
     place = F.struct("doc_id", "version", "at")
-    repeated = posts.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
-    near = posts.join(repeated.select("fingerprint"), "fingerprint", "left_semi")
+    number = F.count("*").alias("n")
+    repeated = posts.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b"), number).where("a <> b")
+    repeated = staged(repeated.select("fingerprint", "n"), "line_dedup")
+    near = spread_join(posts, repeated, "fingerprint", "left_semi")
     near = staged(near.drop("fingerprint", "at"), "line_dedup")
     place = F.struct("doc_id", "version", "line")
-    first = near.groupBy("run").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
+    first = near.groupBy("run").agg(F.min(place).alias("a"), F.max(place).alias("b"), number).where("a <> b")
+    first = staged(first.select("run", "a", "n"), "line_dedup")
     # Where a text repeats its lines over and over, stretches overlap their own first occurrence: that one stays.
     inside = F.struct("doc_id", "version").eqNullSafe(F.struct("a.doc_id", "a.version")) & (F.col("line") < F.col("a.line") + F.col("width"))
-    later = near.join(first.select("run", "a"), "run").where((place > F.col("a")) & ~inside)
+    later = spread_join(near, first, "run").where((place > F.col("a")) & ~inside)
     return later.groupBy("doc_id", "version").agg(F.collect_set(F.array("line", "width")).alias("gone"))
 
 

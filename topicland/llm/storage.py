@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicland.sources import workspace
 
@@ -23,6 +24,20 @@ def staged(frame: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def spread_join(rows: DataFrame, found: DataFrame, key: str, how: str = "inner", parts: int = 10_000) -> DataFrame:
+    """``rows`` joined with ``found`` on ``key``, without any key's rows meeting in one task.
+
+    ``found`` has one row for each key, with the number of its ``rows`` in ``n``. A key with over
+    1/``parts`` of all rows is joined by broadcast, where its rows are: there are fewer than
+    ``parts`` such keys, whatever the size of the tables. The others are shuffled. Both tables
+    should be written ones, as they are read twice.
+    """
+    frequent = F.col("n") > rows.count() / parts
+    hot = F.broadcast(found.where(frequent).drop("n"))
+    rest = rows.join(hot.select(key), key, "left_anti")
+    return rows.join(hot, key, how).unionByName(rest.join(found.where(~frequent).drop("n"), key, how))
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it (column names ignore case)."""
     taken = {c.lower() for c in frame.columns}
