@@ -132,3 +132,21 @@ def test_latest_per_name_is_the_same_in_any_split(spark, small_dir, tmp_path_fac
     split = jobs.tables.read_table(spark, f"{base}/state/version-{2:010d}", jobs.ddl_schema(spark, jobs.STATE_SCHEMA))
     whole = jobs.latest_per_name_upsert(spark, small_dir, merges=1)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+
+
+def test_repaired_messages_leave_the_quarantine_once(spark, small_dir):
+    bad = {
+        r[1:]
+        for r in duckdb.sql(f"""SELECT value, topic, "partition", "offset" FROM '{small_dir}/messages.parquet'""").fetchall()
+        if R.verdict(r[0]) not in ("ok", "skipped")
+    }
+    repairs = duckdb.sql(
+        f"""SELECT topic, "partition", "offset", repaired_at, value FROM '{small_dir}/repaired_messages.parquet'"""
+    ).fetchall()
+    first = {}
+    for *place, at, value in sorted((r for r in repairs if R.verdict(r[4]) == "ok"), key=lambda r: r[3:]):
+        if tuple(place) in bad:
+            first.setdefault(tuple(place), R.decode(value))
+    expected = [(*place, m["name"], m["planet"], m["galaxy"]) for place, m in first.items()]
+    got = jobs.quarantine_replay(spark, small_dir).drop("flinked_at").collect()
+    assert expected and _sorted(map(tuple, got)) == _sorted(expected)

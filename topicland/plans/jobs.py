@@ -133,6 +133,17 @@ def topic_to_table_load_quarantine(spark: SparkSession, sf_dir: str) -> DataFram
     return read_target(spark, target)
 
 
+def quarantine_replay(spark: SparkSession, sf_dir: str, runs: int = 2) -> DataFrame:
+    """Load the topic, then land its repaired messages from quarantine (``runs`` times); return those."""
+    run = workspace.new_run(spark, "quarantine_replay")
+    target = load_target(spark, sf_dir, run, LANDING, carry=COORDINATES)
+    pipeline.load(read_messages(spark, sf_dir), target)
+    for _ in range(runs):
+        pipeline.replay_quarantine(read_table(spark, sf_dir, "repaired_messages"), target)
+    rejected = tables.read_table(spark, target.quarantine).select(*COORDINATES)
+    return read_target(spark, target).join(rejected, COORDINATES, "left_semi")
+
+
 def wide_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The load that keeps the nested block, flattened into ``ase_internal_<field>`` columns."""
     run = workspace.new_run(spark, "wide_table_load")

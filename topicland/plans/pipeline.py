@@ -18,7 +18,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -275,3 +275,29 @@ def load_with_restarts(
             if attempt == restarts:
                 raise
             time.sleep(delay_s)
+
+
+def replay_quarantine(repairs: DataFrame, target: LoadTarget) -> None:
+    """Land quarantined messages whose values have been repaired, each exactly once.
+
+    ``repairs`` holds coordinates, ``repaired_at`` and the new ``value``. Of the repairs of a
+    message that pass validation, the earliest counts (then the smallest value). The target
+    must carry the coordinates: a message that is in the table, from an earlier replay say, has
+    left the quarantine (:func:`still_quarantined`) and doesn't land again.
+    """
+    spark = repairs.sparkSession
+    order = ["repaired_at", "value"]
+    checked = records.classify(
+        repairs, keep=[*COORDINATES, *order], schema=target.schema, defaults=target.defaults, fields=target.keep
+    )
+    good = checked.where(F.col("verdict") == "ok")
+    first = good.groupBy(*COORDINATES).agg(F.min_by(F.struct("verdict", *target.keep), F.struct(*order)).alias("r"))
+    known = first.join(still_quarantined(spark, target).select(*COORDINATES), COORDINATES, "left_semi")
+    prepared = transforms.stamp(known.select(*COORDINATES, "r.*"), STAMP_COLUMN)
+    tables.append_batch(table_rows(prepared, target), target.table, f"replay-{uuid.uuid4().hex[:16]}")
+
+
+def still_quarantined(spark: SparkSession, target: LoadTarget) -> DataFrame:
+    """The quarantined messages that no replay has landed. The target must carry the coordinates."""
+    landed = tables.read_table(spark, target.table).select(*COORDINATES)
+    return tables.read_table(spark, target.quarantine).join(landed, COORDINATES, "left_anti")
