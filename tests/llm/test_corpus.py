@@ -71,6 +71,13 @@ def test_repeated_passages_go_but_their_first_copy_stays(spark):
     assert all(r.n_chars == (None if r.text is None else len(r.text)) and r.key == "extra" for r in rows.values())
 
 
+def test_repeated_passages_go_up_to_their_first_and_last_line(spark):
+    run = "\n".join(prose(30 + k, n) for k, n in enumerate((15, 30, 30, 15)))
+    texts = [f"{prose(40 + k, 70)}\n{run}\n{prose(50 + k, 70)}" for k in range(3)]
+    rows = {r.doc_id: r.text for r in line_dedup.drop_repeats(documents(spark, [*texts, f"{run}\n{run}"])).collect()}
+    assert rows == {0: texts[0], **{k: f"{prose(40 + k, 70)}\n{prose(50 + k, 70)}" for k in (1, 2)}, 3: ""}
+
+
 @pytest.mark.parametrize("how", ["inner", "left_semi"])
 def test_joins_with_frequent_keys_equal_plain_ones(spark, how):
     rows = spark.range(1000).selectExpr("if(id % 3 = 0, 0, id % 40) as key", "id")

@@ -4,8 +4,10 @@ Lines are hashed, and winnowing picks fingerprints among them: from every stretc
 ``min_words`` words, the line with the smallest hash. Two copies of a passage of that length
 thus share a fingerprint, wherever they stand. Only fingerprints that occur more than once are
 followed up: stretches around them are matched as a whole with their first occurrence, and
-matching stretches that overlap grow into the full repeated run, in both directions. All
-occurrences of a run but the first are deleted.
+matching stretches that overlap grow into the full repeated run. For that, every line has the
+shortest stretch that begins with it and the shortest one that ends with it: the former reach the
+run's first line and the latter its last, however short these lines are. All occurrences of a run
+but the first are deleted.
 """
 
 from __future__ import annotations
@@ -25,9 +27,9 @@ _BYTES[10] = 0
 
 
 def stretches(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
-    """The shortest stretch with ``min_words`` words from each line on, where the text has one.
+    """The shortest stretches with ``min_words`` words from each line on and up to each line.
 
-    Returns its row, first line (blank lines don't count), number of lines, fingerprint, the
+    Lines without one are left out, and a stretch that is both comes once. Returns its row, first line (blank lines don't count), number of lines, fingerprint, the
     fingerprint's line, and the hash of all its lines.
     """
     data, offsets = hashing.utf8(texts)
@@ -42,7 +44,11 @@ def stretches(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     end = np.searchsorted(total, total[:-1] + min_words)
     row_end = np.searchsorted(rows, rows, "right")
     first = np.flatnonzero(end <= row_end)
-    width = end[first] - first
+    back = np.searchsorted(total, total[1:] - min_words, "right") - 1
+    last = np.flatnonzero(back >= np.searchsorted(rows, rows))
+    last = last[end[back[last]] <= last]  # the others are there already
+    first, end = np.append(first, back[last]), np.append(end[first], last + 1)
+    width = end - first
     smallest, at = lines[first], first.copy()
     for k in range(1, int(width.max(initial=1))):
         here = np.flatnonzero(width > k)
@@ -51,7 +57,7 @@ def stretches(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     powers = hashing._powers(0x9E3779B97F4A7C15, len(lines) + 1)
     inverse = hashing._powers(pow(0x9E3779B97F4A7C15, -1, 1 << 64), len(lines) + 1)
     sums = np.append(np.uint64(0), np.cumsum(lines * powers[:-1], dtype=np.uint64))
-    runs = hashing.mix((sums[end[first]] - sums[first]) * inverse[first] + width.astype(np.uint64))
+    runs = hashing.mix((sums[end] - sums[first]) * inverse[first] + width.astype(np.uint64))
     begin = np.searchsorted(rows, rows[first])
     return rows[first], first - begin, width, smallest, at - begin, runs
 
