@@ -144,13 +144,23 @@ def test_nearest_vectors_find_nine_of_ten(spark):
     assert set(found) == set(range(0, 400, 20)) and hits >= 0.9 * 20 * 20
 
 
+def symbols(letters, last=True):
+    *head, tail = letters.encode()
+    return (*head, tail + token_counts.END * last)
+
+
+def test_last_letter_and_end_of_word_are_one_symbol():
+    pieces = [*(symbols(x, last) for x in "hast" for last in (True, False)), symbols("hast", False), symbols("has", False)]
+    assert token_counts.count_pieces(token_counts.build(pieces), "hast") == 2
+
+
 def test_pieces_equal_greedy_longest_match():
     draw = random.Random(3)
-    pieces = {(*"".join(draw.choices("abc", k=draw.randint(1, 5))).encode(), *[token_counts.END] * draw.randint(0, 1)) for _ in range(60)}
+    pieces = {symbols("".join(draw.choices("abc", k=draw.randint(1, 5))), draw.random() < 0.5) for _ in range(60)}
     automaton = token_counts.build(sorted(pieces))
     for _ in range(3000):
         word = "".join(draw.choices("abcd", (9, 9, 9, 1), k=draw.randint(1, 12)))
-        rest, count = (*word.encode(), token_counts.END), 0
+        rest, count = symbols(word), 0
         while rest:
             length = max((n for n in range(1, len(rest) + 1) if rest[:n] in pieces), default=0)
             if not length:

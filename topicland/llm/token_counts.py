@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 
 from topicland.llm import hashing
 
-END = 256  # stands for the end of a word, after its bytes
+END = 256  # added to the last byte of a word: the letter and the mark are one symbol
+SYMBOLS = 2 * END
 REMEMBERED = 200_000  # words whose counts a task keeps at hand
 
 # Contractions, runs of letters, single digits, and runs of anything else but white space.
@@ -27,7 +28,7 @@ WORDS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 @dataclass(frozen=True)
 class Automaton:
-    """Next nodes by ``node * 257 + symbol``; failure links (-1: none) and pieces complete, by node."""
+    """Next nodes by ``node * SYMBOLS + symbol``; failure links (-1: none) and pieces complete, by node."""
 
     following: dict[int, int]
     failure: list[int]
@@ -35,17 +36,17 @@ class Automaton:
 
 
 def build(pieces: list[tuple[int, ...]]) -> Automaton:
-    """The automaton of a vocabulary of symbol sequences (bytes, and END where a piece ends its word)."""
+    """The automaton of a vocabulary of symbol sequences (bytes; the last one plus END where a piece ends its word)."""
     following: dict[int, int] = {}
     parents, symbols, ends = [0], [0], [False]
     for piece in pieces:
         node = 0
         for symbol in piece:
-            edge = node * 257 + symbol
+            edge = node * SYMBOLS + symbol
             node = following.get(edge, 0)
             if not node:
                 node = following[edge] = len(parents)
-                parents.append(edge // 257)
+                parents.append(edge // SYMBOLS)
                 symbols.append(symbol)
                 ends.append(False)
         ends[node] = bool(node)
@@ -58,11 +59,11 @@ def build(pieces: list[tuple[int, ...]]) -> Automaton:
             failure[node], complete[node] = 0, 1
             continue
         at, count = failure[parents[node]], complete[parents[node]]
-        while at >= 0 and at * 257 + symbols[node] not in following:
+        while at >= 0 and at * SYMBOLS + symbols[node] not in following:
             count += complete[at]
             at = failure[at]
         if at >= 0:
-            failure[node], complete[node] = following[at * 257 + symbols[node]], count
+            failure[node], complete[node] = following[at * SYMBOLS + symbols[node]], count
     return Automaton(following, failure, complete)
 
 
@@ -70,8 +71,10 @@ def count_pieces(automaton: Automaton, word: str) -> int:
     """How many pieces greedy longest match cuts ``word`` into; 1 if the vocabulary can't spell it."""
     following, failure, complete = automaton.following, automaton.failure, automaton.complete
     node = count = 0
-    for symbol in (*word.encode(), END):
-        while (after := following.get(node * 257 + symbol)) is None:
+    symbols = [*word.encode()]
+    symbols[-1] += END
+    for symbol in symbols:
+        while (after := following.get(node * SYMBOLS + symbol)) is None:
             count += complete[node]
             node = failure[node]
             if node < 0:
@@ -101,7 +104,7 @@ def read_vocabulary(path: str) -> list[tuple[int, ...]]:
         last = bool(suffix) and piece.endswith(suffix)
         letters = piece[: len(piece) - len(suffix)] if last else piece
         if letters and all(c in spelled for c in letters):
-            pieces.append((*(spelled[c] for c in letters), *[END] * last))
+            pieces.append((*(spelled[c] for c in letters[:-1]), spelled[letters[-1]] + END * last))
     return pieces
 
 
