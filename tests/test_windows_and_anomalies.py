@@ -49,3 +49,12 @@ def test_a_spike_hour_is_flagged(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
     flagged = reports.hourly_anomalies(df).where(F.col("anomaly")).collect()
     assert [r.hour for r in flagged] == [(T0 + timedelta(hours=30)).replace(tzinfo=None)]
+
+
+def test_ordinary_hours_are_normal_beside_a_burst_of_nearly_all_messages(spark):
+    hours = [hour for hour in range(12) for _ in range(8000 if hour == 6 else 3 + hour % 2)]
+    rows = [("orbit-feed", 0, offset, T0 + timedelta(hours=hour)) for offset, hour in enumerate(hours)]
+    rows.append(("orbit-feed", 0, len(rows), T0 - timedelta(days=30)))  # very late: no month of empty hours
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
+    found = reports.hourly_anomalies(df).collect()
+    assert len(found) == 13 and [r.hour for r in found if r.anomaly] == [(T0 + timedelta(hours=6)).replace(tzinfo=None)]

@@ -311,35 +311,31 @@ def event_time_skew(spark: SparkSession, sf_dir: str) -> DataFrame:
 def hourly_anomalies(messages: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Hours whose message count departs from the partition's normal hourly volume.
 
-    ``messages`` holds one row per message with ``topic, partition, timestamp``. Normal is
-    learned per partition over its active span (the hours between the 1st and 99th
-    percentile of its message times, so a few very late messages do not stretch it), with
-    hours of no message inside the span counted as 0: the median hourly count, and the
-    median absolute deviation as spread. ``score`` is the robust z-score of every hour with
-    messages and every empty hour of the span; hours beyond ``threshold`` are flagged.
+    ``messages`` holds one row per message with ``topic, partition, offset, timestamp``. Normal
+    is learned per partition from every hour with messages, and from the empty hours of its
+    active span, counted as 0: the median hourly count, and the median absolute deviation as
+    spread. The span reaches from the first to the last message that is not late (over 20 s
+    behind an earlier offset), so very late messages do not stretch it. ``score`` is the robust
+    z-score of all these hours; those beyond ``threshold`` are flagged.
     """
     hourly = messages.groupBy(*PARTITION, utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    seconds = F.unix_seconds("timestamp")
-    span = messages.groupBy(*PARTITION).agg(F.percentile_approx(seconds, [0.01, 0.99], 10_000).alias("q"))
-    span = span.select(
-        *PARTITION,
-        utc_hour(F.timestamp_seconds(F.col("q")[0])).alias("lo"),
-        utc_hour(F.timestamp_seconds(F.col("q")[1])).alias("hi"),
-    )
-    hours = span.select(*PARTITION, F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    in_span = hours.join(hourly, on=[*PARTITION, "hour"], how="left").fillna(0, subset=["messages"])
-    normal = in_span.groupBy(*PARTITION).agg(F.median("messages").alias("expected"))
+    rows = sequence.with_running_max_before(messages.select(*PARTITION, "offset", "timestamp"), "timestamp")
+    behind = F.unix_micros("running_max") - F.unix_micros("timestamp")
+    on_time = rows.where(F.coalesce(behind, F.lit(0)) <= 20_000_000)
+    span = on_time.groupBy(*PARTITION).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    hours = F.explode(F.sequence(utc_hour(F.col("lo")), utc_hour(F.col("hi")), F.expr("INTERVAL 1 HOUR")))
+    hours = span.select(*PARTITION, hours.alias("hour")).union(hourly.select(*PARTITION, "hour")).distinct()
+    counted = hours.join(hourly, on=[*PARTITION, "hour"], how="left").fillna(0, subset=["messages"])
+    normal = counted.groupBy(*PARTITION).agg(F.median("messages").alias("expected"))
     spread = (
-        in_span.join(normal, on=PARTITION)
+        counted.join(normal, on=PARTITION)
         .groupBy(*PARTITION)
         .agg(F.median(F.abs(F.col("messages") - F.col("expected"))).alias("mad"))
     )
     scored = (
-        in_span.unionByName(hourly)
-        .distinct()
-        .join(normal.join(spread, on=PARTITION), on=PARTITION)
+        counted.join(normal.join(spread, on=PARTITION), on=PARTITION)
         .withColumn("score", (F.col("messages") - F.col("expected")) / F.greatest(F.col("mad") * 1.4826, F.lit(1.0)))
     )
     return scored.select(
