@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from topicland.llm import (
     decontaminate,
     licenses,
@@ -97,6 +98,27 @@ def test_benchmark_items_are_found_whatever_their_case_and_punctuation(spark):
     assert {r.doc_id for r in left.collect()} == set(range(len(texts))) - {n + 1, n + 2, n + 3}
 
 
+def test_stages_tell_documents_with_null_or_equal_ids_apart(spark, tmp_path):
+    insults = [prose(k, 40) + (" dreadful" if k % 3 == 0 else " fine") for k in range(300)]
+    labels = [(k, int(k % 3 == 0)) for k in range(300)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(0, prose(900, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, insults)
+
+    def left(stage, *rows):
+        more = spark.createDataFrame([(k, t, None, "a", len(t), "new") for k, t in rows], SCHEMA)
+        found = stage(spark, docs.union(more), str(tmp_path)).where("key = 'new'").collect()
+        return sorted(((r.doc_id, r.text) for r in found), key=str)
+
+    clean, toxic, leak = prose(901, 40) + " fine", prose(902, 40) + " dreadful", prose(903, 9) + " " + prose(900, 30)
+    assert left(corpus_pipeline.drop_toxic, (None, clean), (None, toxic), (900, clean), (900, toxic)) == [(900, clean), (None, clean)]
+    assert left(corpus_pipeline.drop_benchmark_leaks, (None, clean), (None, leak), (900, leak), (900, clean)) == [(900, clean), (None, clean)]
+    near = edited(clean, 3)
+    rows = [(None, clean), (None, near), (None, toxic), (None, edited(toxic, 3)), (900, clean), (900, clean), (900, leak), (901, near)]
+    kept = left(corpus_pipeline.keep_one_of_near_copies, *rows)
+    assert kept[:2] == sorted([(900, clean), (900, leak)]) and len(kept) == 3 and kept[2][1] in (toxic, edited(toxic, 3))
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     docs = documents(spark, [*ODD, *[prose(k, 5 + k % 60) for k in range(600)]])
     rows = mixing.plan(docs).collect()

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicland.llm.storage import staged
+from topicland.llm.storage import identified, staged, without
 
 SHINGLE = 5
 RADIUS = 15
@@ -113,6 +113,6 @@ def find_items(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
 
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; rows with a null id all stay or go together."""
-    leaks = staged(find_items(documents, benchmark, similarity).select(F.col("doc_id").alias("leak")).distinct(), "decontaminate")
-    return documents.join(leaks, documents["doc_id"].eqNullSafe(leaks["leak"]), "left_anti")
+    """``documents`` without those that hold a benchmark item, whether or not ids are null or repeat."""
+    leaks = find_items(identified(documents), benchmark, similarity).select("doc_id").distinct()
+    return without(documents, staged(leaks, "decontaminate"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicland.sources import workspace
@@ -38,6 +38,23 @@ def spread_join(rows: DataFrame, found: DataFrame, key: str, how: str = "inner",
     return rows.join(hot, key, how).unionByName(rest.join(found.where(~frequent).drop("n"), key, how))
 
 
+def identity(documents: DataFrame) -> Column:
+    """What tells a document from others where ids are null or repeat: id (null last) and a hash of id and text."""
+    doc_id, text = documents["doc_id"], documents["text"]
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(doc_id, text).alias("version"))
+
+
+def identified(documents: DataFrame) -> DataFrame:
+    """``documents`` with their identity as ``doc_id``."""
+    return documents.withColumn("doc_id", identity(documents))
+
+
+def without(documents: DataFrame, found: DataFrame) -> DataFrame:
+    """``documents`` but those whose identity is a ``doc_id`` of ``found``, a written table."""
+    gone = found.select(F.col("doc_id").alias("gone"))
+    return documents.join(gone, identity(documents) == gone["gone"], "left_anti")
+
+
 def free_name(frame: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``frame`` has it (column names ignore case)."""
     taken = {c.lower() for c in frame.columns}
