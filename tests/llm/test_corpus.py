@@ -216,6 +216,14 @@ def test_licenses_report_coverage_and_place(spark):
     assert {r.license for r in rows if r.doc_id == n + 1} == {"ISC"} and {r.doc_id for r in rows} == {n, n + 1}
 
 
+def test_licenses_with_long_insertions_and_close_repeats_are_found(spark):
+    words = re.findall(r"\w+", licenses.TEMPLATES["MIT-text"])
+    longer = " ".join([*words[:45], prose(8, 30), *words[45:]])
+    rows = licenses.scan(documents(spark, [longer, "All rights reserved. " * 3])).collect()
+    assert [(r.license, r.coverage, r.start, r.end) for r in rows if r.doc_id == 0] == [("MIT-text", 1.0, 0, len(words) + 30)]
+    assert [(r.start, r.end) for r in rows if r.doc_id == 1] == [(0, 3), (3, 6), (6, 9)]
+
+
 def test_classifiers_learn_and_score_odd_texts(spark):
     texts = [prose(k, 40) + (" dreadful" if k % 3 == 0 else " fine") + ". " + prose(k + 999, 20) for k in range(300)]
     labels = [int(k % 3 == 0) for k in range(300)]

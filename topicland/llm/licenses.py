@@ -2,9 +2,9 @@
 
 Every template is cut into runs of words; from each few neighbouring runs the one with the
 smallest hash is kept as a fingerprint, in an inverted index from hash to template and place. A
-document that holds a fingerprint gets its surroundings aligned with the template, word by word,
-within a band around the diagonal on which the fingerprints lie. The alignment tells how much of
-the template is there and where.
+document's fingerprints are chained in the template's order, over words put in or left out between
+them, and the text along a chain is aligned with the template, word by word. The alignment tells
+how much of the template is there and where.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from topicland.llm import hashing
 
 RUN = 3  # words in a fingerprint
 WINDOW = 2  # neighbouring runs of which at least one is kept
-BAND = 8  # words that a copy may lack or have more than the template, at any place
+BAND = 8  # words more than the template has that are searched before and after a chain
 
 # Notices by which texts declare their license, under the licenses' short names.
 TEMPLATES = {
@@ -91,45 +91,89 @@ class Index:
         self.marks = np.sort(np.array(list(self.places), np.uint64))
 
 
-def align(text: np.ndarray, template: np.ndarray, diagonal: int, band: int = BAND) -> tuple[int, int, int]:
-    """Most template words found in order in ``text``, and their first and last place in the text.
-
-    Only places within ``band`` of ``diagonal + template place`` count (longest common
-    subsequence in a band). Among the best alignments the shortest span wins.
-    """
-    width = 2 * band + 1
-    # Each cell: (matches, -span start); a row of the table has one cell for each place in the band.
-    row = [(0, 0)] * (width + 1)
-    best = (0, 0, 0)
-    for i, word in enumerate(template):
-        left, after = (0, 0), []
-        for k in range(width):
-            j = diagonal + i - band + k
-            cell = max(left, row[k + 1])
-            if 0 <= j < len(text) and text[j] == word:
-                matches, start = row[k]
+def align(text: np.ndarray, template: np.ndarray) -> list[int]:
+    """Places of the most template words that ``text`` has in order; the shortest span wins."""
+    text, none = text.tolist(), (0, 0, -1)
+    held, nodes, best = set(text), [], none
+    # Each cell: (matches, span start, last match); a row of the table has one cell for each place.
+    row = [none] * (len(text) + 1)
+    for word in template.tolist():
+        if word not in held:
+            continue
+        after = [none]
+        for j, own in enumerate(text):
+            cell = max(after[j], row[j + 1])
+            if own == word:
+                matches, start, before = row[j]
                 start = start if matches else j
-                cell = max(cell, (matches + 1, start))
-                if (matches + 1, start - j) > (best[0], best[1] - best[2]):
-                    best = (matches + 1, start, j)
+                nodes.append((j, before))
+                cell = max(cell, (matches + 1, start, len(nodes) - 1))
+                if (matches + 1, start - j) > best[:2]:
+                    best = (matches + 1, start - j, len(nodes) - 1)
             after.append(cell)
-            left = cell
-        row = [*after, (0, 0)]
-    return best
+        row = after
+    places, node = [], best[2]
+    while node >= 0:
+        place, node = nodes[node]
+        places.append(place)
+    return places[::-1]
+
+
+def chain(seeds: list[tuple[int, int]], length: int) -> tuple[list[int], list[int]]:
+    """For each seed (text place, template place): words of the best chain ending there, and the seed before it.
+
+    Places grow along a chain. Between two seeds, the text may have as many words more than the
+    template as the template is long.
+    """
+    score, before, low = [], [], 0
+    for j, (at, place) in enumerate(seeds):
+        while at - seeds[low][0] > 2 * max(BAND, length):
+            low += 1
+        best = (RUN, j, -1)
+        for i in range(low, j):
+            step, further = at - seeds[i][0], place - seeds[i][1]
+            if step > 0 and further > 0 and step - further <= max(BAND, length):
+                best = max(best, (score[i] + min(RUN, step, further), i, i))
+        score.append(best[0])
+        before.append(best[2])
+    return score, before
+
+
+def copies(words: np.ndarray, template: np.ndarray, seeds: list[tuple[int, int]], coverage: float) -> list[list[int]]:
+    """Copies of one template, each as the places of its words, none within another's span."""
+    score, before = chain(seeds, len(template))
+    free, done, found = np.ones(len(words), bool), set(), []
+    for j in sorted(range(len(seeds)), key=lambda j: (-score[j], j)):
+        last = first = j
+        if j in done or not free[seeds[j][0]]:
+            continue
+        done.add(j)
+        while before[first] >= 0 and free[seeds[before[first]][0] : seeds[first][0]].all():
+            first = before[first]
+            done.add(first)
+        low = max(0, seeds[first][0] - seeds[first][1] - BAND)
+        high = seeds[last][0] + len(template) - seeds[last][1] + BAND
+        taken = np.flatnonzero(~free[low : seeds[first][0]])
+        low += int(taken[-1]) + 1 if len(taken) else 0
+        taken = np.flatnonzero(~free[seeds[last][0] : high])
+        high = seeds[last][0] + int(taken[0]) if len(taken) else high
+        places = [low + x for x in align(words[low:high], template)]
+        if len(places) >= coverage * len(template):
+            found.append(places)
+            free[places[0] : places[-1] + 1] = False
+    return found
 
 
 def find(index: Index, words: np.ndarray, hits: np.ndarray, runs: np.ndarray, coverage: float) -> list[dict]:
     """Templates in one text by place: name, share of the template's words, first word, end."""
-    seeds = sorted({(k, int(at) - place) for at in hits for k, place in index.places[int(runs[at])]})
-    found, last = [], {}
-    for k, diagonal in seeds:
-        if k in last and diagonal - last[k] <= BAND:
-            continue  # the same copy: its band is aligned already
-        last[k] = diagonal
-        template = index.words[k]
-        matches, start, end = align(words, template, diagonal)
-        if matches >= coverage * len(template):
-            found.append({"license": index.names[k], "coverage": matches / len(template), "start": start, "end": end + 1})
+    seeds, found = defaultdict(list), []
+    for at in hits:
+        for k, place in index.places[int(runs[at])]:
+            seeds[k].append((int(at), place))
+    for k, own in seeds.items():
+        for places in copies(words, index.words[k], sorted(own), coverage):
+            share = len(places) / len(index.words[k])
+            found.append({"license": index.names[k], "coverage": share, "start": places[0], "end": places[-1] + 1})
     return sorted(found, key=lambda x: (x["start"], -x["end"], x["license"]))
 
 
