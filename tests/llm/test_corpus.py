@@ -224,6 +224,14 @@ def test_licenses_with_long_insertions_and_close_repeats_are_found(spark):
     assert [(r.start, r.end) for r in rows if r.doc_id == 1] == [(0, 3), (3, 6), (6, 9)]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gpl = "This work is licensed under the GNU General Public License, version "
+    texts = ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0", "Licensed under CC BY-NC 9.0", gpl + "2", gpl + "3", gpl + "7"]
+    rows = licenses.scan(documents(spark, [*texts, licenses.TEMPLATES["Apache-2.0-notice"]])).collect()
+    names = {0: "CC-BY-4.0", 1: "CC-BY-SA-4.0", 2: "CC-BY-NC-4.0", 4: "GPL-2.0", 5: "GPL-3.0", 7: "Apache-2.0-notice"}
+    assert sorted((r.doc_id, r.license) for r in rows) == sorted(names.items())
+
+
 def test_classifiers_learn_and_score_odd_texts(spark):
     texts = [prose(k, 40) + (" dreadful" if k % 3 == 0 else " fine") + ". " + prose(k + 999, 20) for k in range(300)]
     labels = [int(k % 3 == 0) for k in range(300)]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from topicland.llm import hashing
 
+ALIKE = 0.6  # share of common words from which two templates are siblings
 RUN = 3  # words in a fingerprint
 WINDOW = 2  # neighbouring runs of which at least one is kept
 BAND = 8  # words more than the template has that are searched before and after a chain
@@ -58,11 +59,22 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     "all-rights-reserved": "All rights reserved",
 }
+_GNU = {"GPL": ("", "123"), "LGPL": ("Lesser ", ("2.1", "3")), "AGPL": ("Affero ", "3")}
+for _name, (_kind, _versions) in _GNU.items():
+    for _version in _versions:
+        _full = _version if "." in _version else f"{_version}.0"
+        for _form in ("", "-notice"):
+            _text = TEMPLATES[f"GPL-3.0{_form}"].replace("General", f"{_kind}General").replace("version 3", f"version {_version}")
+            TEMPLATES[f"{_name}-{_full}{_form}"] = _text
+_TERMS = {"BY": "", "BY-SA": "-ShareAlike", "BY-NC": "-NonCommercial", "BY-ND": "-NoDerivatives"}
+_TERMS |= {"BY-NC-SA": "-NonCommercial-ShareAlike", "BY-NC-ND": "-NonCommercial-NoDerivatives"}
+for _name, _kind in _TERMS.items():
+    for _version, _scope in {"4.0": "International", "3.0": "Unported", "2.5": "Generic", "2.0": "Generic"}.items():
+        TEMPLATES[f"CC-{_name}-{_version}"] = f"Licensed under CC {_name} {_version}"
+        _text = f"This work is licensed under a Creative Commons Attribution{_kind} {_version} {_scope} License"
+        TEMPLATES[f"CC-{_name}-{_version}-notice"] = _text
 
 # Words are runs of ASCII letters and digits and of all non-ASCII characters.
 _BREAKS = np.array([not (b >= 128 or chr(b).isalnum()) for b in range(256)])
@@ -76,12 +88,14 @@ def _words(texts: pa.Array):
 
 
 class Index:
-    """Templates as word hashes, and their fingerprints: hash to (template, place)."""
+    """Templates as word hashes, the words that tell each from its siblings, and fingerprints: hash to (template, place)."""
 
     def __init__(self, templates: dict[str, str]):
         words, rows = _words(pa.array(list(templates.values()), pa.string()))
         self.names = list(templates)
         self.words = [words[a:b] for a, b in zip(rows, rows[1:])]
+        held = [set(own.tolist()) for own in self.words]
+        self.telling = [set().union(*(a - b for b in held if len(a & b) >= ALIKE * len(a | b))) for a in held]
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for k, own in enumerate(self.words):
             runs = hashing.shingles(own, RUN)
@@ -170,10 +184,14 @@ def find(index: Index, words: np.ndarray, hits: np.ndarray, runs: np.ndarray, co
     for at in hits:
         for k, place in index.places[int(runs[at])]:
             seeds[k].append((int(at), place))
-    for k, own in seeds.items():
-        for places in copies(words, index.words[k], sorted(own), coverage):
-            share = len(places) / len(index.words[k])
-            found.append({"license": index.names[k], "coverage": share, "start": places[0], "end": places[-1] + 1})
+    matches = [(k, places) for k, own in seeds.items() for places in copies(words, index.words[k], sorted(own), coverage)]
+    taken: set[int] = set()
+    for k, places in sorted(matches, key=lambda x: (-len(x[1]), x[1][-1] - x[1][0], -len(x[1]) / len(index.words[x[0]]), x[0])):
+        if not index.telling[k] <= set(words[places].tolist()) or 2 * len(taken.intersection(places)) >= len(places):
+            continue  # a sibling, or words of a better match
+        taken.update(places)
+        share = len(places) / len(index.words[k])
+        found.append({"license": index.names[k], "coverage": share, "start": places[0], "end": places[-1] + 1})
     return sorted(found, key=lambda x: (x["start"], -x["end"], x["license"]))
 
 
@@ -181,7 +199,8 @@ def scan(documents: DataFrame, templates: dict[str, str] = TEMPLATES, coverage:
     """``doc_id``, ``license``, ``coverage``, ``start`` and ``end`` of each notice in each whole text.
 
     ``coverage`` is the share of the template's words that the text has in order; notices with
-    less than the given share are left out. ``start`` and ``end`` (exclusive) count the text's
+    less than the given share are left out, and so are those that lack a word which tells their
+    template from similar ones. Of matches that share most words, the best one counts. ``start`` and ``end`` (exclusive) count the text's
     words. Case and punctuation don't matter. Texts without notices, null ones among them, have no
     row; repeated rows are scanned each.
     """
