@@ -18,6 +18,7 @@ from topicland.llm import (
     secret_scan,
     token_counts,
     toxicity,
+    vector_copies,
 )
 from topicland.llm.storage import read_table
 from topicland.sources import workspace
@@ -98,3 +99,8 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in all documents, with coverage and place."""
     return licenses.scan(read_table(spark, folder, "documents"))
+
+
+def vector_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its links to near duplicates of the same label and the group they make."""
+    return vector_copies.link(read_table(spark, folder, "embeddings"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicland.sources import workspace
+from topicland.sources import tables, workspace
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,14 +22,29 @@ def staged(frame: DataFrame, job: str) -> DataFrame:
     Later uses read the files, so a lost executor costs no recomputation and Spark knows the
     table's size when it plans a join.
     """
-    spark = frame.sparkSession
-    path = workspace.new_run(spark, job)
+    return _written(frame, workspace.new_run(frame.sparkSession, job))
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes tables as :func:`staged` does; they are removed when the block ends.
+
+    What the block returns must not read them.
+    """
+    folder, number = workspace.new_run(spark, job), itertools.count()
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{next(number)}")
+    finally:
+        tables.remove_own(spark, folder)
 
 
-def spread_join(rows: DataFrame, found: DataFrame, key: str, how: str = "inner", parts: int = 10_000) -> DataFrame:
-    """``rows`` joined with ``found`` on ``key``, without any key's rows meeting in one task.
+def spread_join(rows: DataFrame, found: DataFrame, key: str | list[str], how: str = "inner", parts: int = 10_000) -> DataFrame:
+    """``rows`` joined with ``found`` on ``key`` (one column or several), without any key's rows meeting in one task.
 
     ``found`` has one row for each key, with the number of its ``rows`` in ``n``. A key with over
     1/``parts`` of all rows is joined by broadcast, where its rows are: there are fewer than
