@@ -129,7 +129,7 @@ def test_latest_per_name_is_the_same_in_any_split(spark, small_dir, tmp_path_fac
     odd, even = rows.where(F.col("offset") % 2 == 1), rows.where(F.col("offset") % 2 == 0)
     for i, part in enumerate([odd, even, rows]):
         jobs.merge_latest_per_name(spark, part, f"{base}/history", f"{base}/state", i)
-    split = jobs.tables.read_table(spark, f"{base}/state/version-{2:010d}", jobs.ddl_schema(spark, jobs.STATE_SCHEMA))
+    split = jobs.tables.read_batch(spark, f"{base}/state", "version", 2, jobs.ddl_schema(spark, jobs.STATE_SCHEMA))
     whole = jobs.latest_per_name_upsert(spark, small_dir, merges=1)
     assert sorted(map(tuple, split.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
 

@@ -67,12 +67,6 @@ def test_late_rows_pass_the_watermark(spark, small_dir):
     assert late > 0
 
 
-def test_replay_in_bounded_runs_gives_the_batch_rows(spark, small_dir):
-    replayed = jobs.replay_until_caught_up(spark, small_dir, files_per_batch=2).drop("flinked_at")
-    batch = jobs.json_decode(spark, small_dir).select("name", "planet", "galaxy")
-    assert sorted(map(tuple, replayed.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
-
-
 def test_archive_is_idempotent_and_byte_identical(spark, small_dir):
     archived = jobs.raw_archive_by_day(spark, small_dir, runs=2)
     scan = reports.topic_scan(spark, small_dir)

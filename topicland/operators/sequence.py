@@ -82,6 +82,18 @@ def with_running_max_before(
     return joined.select(*[F.col(c) for c in df.columns], running.alias(name))
 
 
+def with_number(df: DataFrame, order: str, partition: Sequence[str], bucket: int, name: str) -> DataFrame:
+    """Add each row's place in its partition by ``order``, from 1."""
+    rows = _bucketed(df, order, bucket, partition)
+    keys = [*partition, "_bucket"]
+    rows = rows.withColumn("_inner", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    carried = carried.select(*keys, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_carry"))
+    joined = rows.join(carried, on=keys)
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_inner") + F.col("_carry")).alias(name))
+
+
 def offset_gaps(offsets: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     """Holes between consecutive present offsets: ``gap_start, gap_end, missing`` per partition."""
     prev = with_previous(offsets.select(*PARTITION, "offset"), [], bucket=bucket)
@@ -94,6 +106,47 @@ def offset_gaps(offsets: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
     )
 
 
+RANGE = ["first_offset", "last_offset"]
+_BLOCK_BITS = 16  # ranges meet messages in blocks of 2**16 offsets
+
+
+def as_ranges(offsets: DataFrame) -> DataFrame:
+    """Runs of consecutive offsets, cut at the edges of blocks: ``first_offset`` and ``last_offset``, both inclusive."""
+    rows = offsets.select(*PARTITION, "offset", F.shiftright("offset", _BLOCK_BITS).alias("_block"))
+    place = F.dense_rank().over(Window.partitionBy(*PARTITION, "_block").orderBy("offset"))
+    runs = rows.withColumn("_run", F.col("offset") - place).groupBy(*PARTITION, "_block", "_run")
+    return runs.agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")).select(*PARTITION, *RANGE)
+
+
+def merge_ranges(ranges: DataFrame, bucket: int = DEFAULT_BUCKET) -> DataFrame:
+    """Ranges that overlap, touch or repeat merged into the longest runs, however they were split."""
+    rows = ranges.groupBy(*PARTITION, "first_offset").agg(F.max("last_offset").alias("last_offset"))
+    rows = with_running_max_before(rows, "last_offset", order="first_offset", bucket=bucket, name="_reached")
+    begins = F.col("_reached").isNull() | (F.col("first_offset") > F.col("_reached") + 1)
+    rows = rows.withColumn("_begin", F.when(begins, F.col("first_offset")))
+    rows = with_running_max_before(rows, "_begin", order="first_offset", bucket=bucket, name="_run")
+    runs = rows.groupBy(*PARTITION, F.coalesce("_begin", "_run").alias("first_offset"))
+    return runs.agg(F.max("last_offset").alias("last_offset"))
+
+
+def outside_ranges(messages: DataFrame, ranges: DataFrame, inside: bool = False) -> DataFrame:
+    """The messages whose offset lies in none of the ``ranges``, or with ``inside`` those that lie in one.
+
+    Ranges and messages (which are read twice) meet in blocks of offsets, and only in blocks that hold
+    messages: neither a long range nor one very old message makes the join large.
+    """
+    block = lambda c: F.shiftright(c, _BLOCK_BITS)
+    blocks = messages.select(*PARTITION, block("offset").alias("_block")).distinct()
+    first, last = block("first_offset"), block("last_offset")
+    short = ranges.where(last - first <= 1).withColumn("_block", F.explode(F.array_distinct(F.array(first, last))))
+    short = short.join(blocks, [*PARTITION, "_block"], "left_semi")
+    long = ranges.where(last - first > 1).join(blocks, PARTITION).where(F.col("_block").between(first, last))
+    near = short.select(*PARTITION, *RANGE, "_block").union(long.select(*PARTITION, *RANGE, "_block"))
+    within = [F.col(f"m.{c}") == F.col(f"r.{c}") for c in PARTITION]
+    within += [block(F.col("m.offset")) == F.col("r._block"), F.col("m.offset").between(F.col("r.first_offset"), F.col("r.last_offset"))]
+    return messages.alias("m").join(near.alias("r"), within, "left_semi" if inside else "left_anti")
+
+
 def _micros_between_as_millis(later: Column, earlier: Column) -> Column:
     diff = F.unix_micros(later) - F.unix_micros(earlier)
     return F.floor(diff / F.lit(1000)).cast("bigint")

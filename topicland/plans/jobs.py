@@ -140,8 +140,8 @@ def quarantine_replay(spark: SparkSession, sf_dir: str, runs: int = 2) -> DataFr
     pipeline.load(read_messages(spark, sf_dir), target)
     for _ in range(runs):
         pipeline.replay_quarantine(read_table(spark, sf_dir, "repaired_messages"), target)
-    rejected = tables.read_table(spark, target.quarantine).select(*COORDINATES)
-    return read_target(spark, target).join(rejected, COORDINATES, "left_semi")
+    repaired = pipeline.replayed(spark, target).select(*COORDINATES)
+    return read_target(spark, target).join(repaired, COORDINATES, "left_semi")
 
 
 def wide_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -190,7 +190,7 @@ def resume_from_committed_offsets(spark: SparkSession, sf_dir: str, group: str =
     # The load notes the messages it took, good or bad: the new positions come from those.
     target = load_target(spark, sf_dir, run, LANDING, carry=COORDINATES, across_batches=True)
     pipeline.load(pending, target)
-    taken = tables.read_table(spark, target.seen, StructType([MESSAGE[c] for c in COORDINATES]))
+    taken = pipeline.handled_ranges(spark, target.seen).withColumnRenamed("last_offset", "offset")
     positions = commits.new_positions(taken, group)
     tables.append_batch(positions, f"{run}/committed_offsets", "commit", 0)
     return read_target(spark, target).select(*COORDINATES, "name", "planet", "galaxy")
@@ -228,11 +228,11 @@ def merge_latest_per_name(spark: SparkSession, rows: DataFrame, history: str, st
     and the number of names, not with the whole history.
     """
     tables.merge_insert_only(spark, rows, history, COORDINATES, load="merge", batch=merge)
-    fresh = tables.read_table(spark, tables.batch_path(history, "merge", merge), ddl_schema(spark, HISTORY_SCHEMA))
+    fresh = tables.read_batch(spark, history, "merge", merge, ddl_schema(spark, HISTORY_SCHEMA))
     w = F.struct("planet", "galaxy", "timestamp", "partition", "offset")
     delta = fresh.groupBy("name").agg(F.max_by(w, _winner_order(w)).alias("w"), F.count(F.lit(1)).alias("versions"))
     if merge > 0:
-        previous = tables.read_table(spark, tables.batch_path(state, "version", merge - 1), ddl_schema(spark, STATE_SCHEMA))
+        previous = tables.read_batch(spark, state, "version", merge - 1, ddl_schema(spark, STATE_SCHEMA))
         old = previous.select("name", F.struct("planet", "galaxy", "timestamp", "partition", "offset").alias("w"), "versions")
         delta = old.unionByName(delta).groupBy("name").agg(
             F.max_by("w", _winner_order(F.col("w"))).alias("w"), F.sum("versions").cast("bigint").alias("versions")
@@ -252,8 +252,7 @@ def latest_per_name_upsert(spark: SparkSession, sf_dir: str, merges: int = 2) ->
     rows = decoded.where(F.col("name").isNotNull()).select(*COORDINATES, "timestamp", "name", "planet", "galaxy")
     for merge in range(merges):
         merge_latest_per_name(spark, rows, f"{run}/history", f"{run}/state", merge)
-    last = tables.batch_path(f"{run}/state", "version", merges - 1)
-    return tables.read_table(spark, last, ddl_schema(spark, STATE_SCHEMA))
+    return tables.read_batch(spark, f"{run}/state", "version", merges - 1, ddl_schema(spark, STATE_SCHEMA))
 
 
 def archive_topic(messages: DataFrame, path: str) -> None:
@@ -272,30 +271,6 @@ def archive_topic(messages: DataFrame, path: str) -> None:
     fresh.write.mode("append").partitionBy("day").parquet(path)
 
 
-def stage_arrival_order(messages: DataFrame, path: str, chunks: int = 8) -> str:
-    """Lay a topic table out for replay in arrival order; returns the path glob to stream from.
-
-    Every partition's offset range is cut into ``chunks`` equal slices; slice ``k`` of all
-    partitions forms chunk ``k``. The topic is scanned once into a staging folder
-    partitioned by chunk, then the chunks are written one after another, so a file stream
-    (which takes files in modification order) replays them oldest first.
-    """
-    spark = messages.sparkSession
-    distinct = topic.distinct_records(messages)
-    bounds = distinct.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    bounds = joins.broadcast_if_small(bounds)
-    slice_ = F.floor((F.col("offset") - F.col("lo")) * F.lit(chunks) / (F.col("hi") - F.col("lo") + F.lit(1)))
-    staged = f"{path}/_staging"
-    distinct.join(bounds, on=["topic", "partition"]).withColumn("chunk", slice_.cast("int")).drop("lo", "hi").write.partitionBy(
-        "chunk"
-    ).parquet(staged)
-    for k in range(chunks):
-        part = spark.read.parquet(staged).where(F.col("chunk") == k).drop("chunk")
-        part.write.parquet(f"{path}/chunk-{k:05d}")
-    tables.remove_own(spark, staged)
-    return f"{path}/chunk-*"
-
-
 def raw_archive_by_day(spark: SparkSession, sf_dir: str, runs: int = 2) -> DataFrame:
     """The raw topic archived by message date (written ``runs`` times), read back."""
     path = workspace.new_run(spark, "raw_archive_by_day") + "/archive"
@@ -329,26 +304,6 @@ def watermark_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_target(spark, target)
 
 
-def replay_until_caught_up(spark: SparkSession, sf_dir: str, files_per_batch: int = 2) -> DataFrame:
-    """Bounded ``availableNow`` runs from one checkpoint until a run finds nothing new.
-
-    The topic is replayed in arrival order (:func:`stage_arrival_order`), at most
-    ``files_per_batch`` files per micro-batch.
-    """
-    run = workspace.new_run(spark, "replay_until_caught_up")
-    staged = stage_arrival_order(read_messages(spark, sf_dir), f"{run}/replay")
-    target = load_target(spark, sf_dir, run, LANDING)
-    options = {"maxFilesPerTrigger": str(files_per_batch)}
-
-    def start():
-        source = topic.read_topic(spark, fmt="parquet", path=staged, options=options, streaming=True)
-        # The staged topic holds each message once, so no copy can arrive in a later batch.
-        return runner.start_load(source, target, f"{run}/checkpoint", available_now=True, across_batches=False)
-
-    runner.run_until_caught_up(start)
-    return read_target(spark, target)
-
-
 def publish_target(run: str, **kw) -> pipeline.PublishTarget:
     """The topic ``output`` as a table under the run folder, with a quarantine for bad messages."""
     return pipeline.PublishTarget(topic="output", path=f"{run}/output", quarantine=f"{run}/quarantine", **kw)
@@ -443,23 +398,6 @@ def start_windowed_counts(
 WINDOW_COUNTS_SCHEMA = "window_start timestamp, window_end timestamp, planet string, messages bigint"
 
 
-def windowed_counts_with_watermark(
-    spark: SparkSession, sf_dir: str, files_per_batch: int = 4, state_partitions: int | None = None
-) -> DataFrame:
-    """Streaming one-minute event-time counts per planet, finalized by the 20 s watermark.
-
-    The topic is replayed in arrival order (:func:`stage_arrival_order`) in several
-    micro-batches, so messages far behind the watermark really arrive late and are dropped.
-    """
-    run = workspace.new_run(spark, "windowed_counts_with_watermark")
-    staged = stage_arrival_order(read_messages(spark, sf_dir), f"{run}/replay")
-    source = topic.read_topic(
-        spark, fmt="parquet", path=staged, options={"maxFilesPerTrigger": str(files_per_batch)}, streaming=True
-    )
-    runner.drain(start_windowed_counts(source, f"{run}/counts", f"{run}/checkpoint", state_partitions=state_partitions))
-    return tables.read_table(spark, f"{run}/counts", ddl_schema(spark, WINDOW_COUNTS_SCHEMA))
-
-
 def ddl_schema(spark: SparkSession, ddl: str) -> StructType:
     """A schema from DDL text (parsed by the session's JVM)."""
     return StructType.fromDDL(ddl)

@@ -22,11 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from topicland.operators import records, targets, transforms
+from topicland.operators import records, sequence, targets, transforms
 from topicland.schemas import COORDINATES, KEPT_FIELDS, RECORD, RECORD_DEFAULTS, REJECTED, STAMP_COLUMN
 from topicland.sources import tables, topic
 
-_COORDINATE_SCHEMA = "topic string, partition int, offset bigint"
+RANGES_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint"
+PROGRESS_SCHEMA = (
+    "batch bigint, topic string, partition int, first_offset bigint, last_offset bigint,"
+    " landed bigint, rejected bigint, skipped bigint, watermark timestamp"
+)
+FOLD_AFTER = 64  # batches whose ranges the log of handled coordinates keeps apart
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,7 @@ class Target:
 
     @property
     def seen(self) -> str:
-        """Log of the coordinates that batches have handled."""
+        """Log of the coordinates that batches have handled, as ranges of offsets."""
         return f"{self.folder.rstrip('/')}/_coordinates"
 
     def output(self) -> Output:
@@ -89,9 +94,15 @@ class Target:
         if self.on_error == "quarantine":
             found.append(Output(quarantine_rows, into_table(self.quarantine)))
         if self.across_batches:  # last, so that a batch is noted only when all of it is written
-            found.append(Output(lambda prepared: prepared.select(*COORDINATES), into_table(self.seen)))
+            found.append(Output(sequence.as_ranges, self._note))
         return found
 
+    def _note(self, ranges: DataFrame, load: str, batch: int) -> None:
+        spark = ranges.sparkSession
+        tables.append_batch(ranges, self.seen, load, batch)
+        if len(tables.current(spark, self.seen).folders) > FOLD_AFTER:
+            fold_coordinates(spark, self.seen)
+
     def check(self, prepared: DataFrame) -> None:
         """Refuse an unusable target before any row is read or written."""
         if self.on_error not in ("fail", "quarantine"):
@@ -203,48 +214,39 @@ def quarantine_rows(prepared: DataFrame) -> DataFrame:
 def write_batch(prepared: DataFrame, target: Target, batch: int = 0) -> None:
     """Write one batch of prepared messages: good ones to the target, rejected ones to quarantine.
 
-    Copies of a message are dropped first. When the batch feeds more than one output, the
-    de-duplicated batch is staged once as Parquet in a hidden folder of the target (a
-    written table survives the loss of an executor, and adaptive execution sizes its
-    files), all outputs read it, and the staging folder is removed afterwards. Each output
-    is written as its own keyed batch, so a replay adds nothing.
+    Copies of a message are dropped first. A batch that feeds more than one output is staged once
+    and all outputs read that. Each output is written as its own keyed batch, so a replay adds
+    nothing.
     """
-    spark, outputs = prepared.sparkSession, target.outputs()
-    distinct = records.distinct_messages(prepared)
-    staging = None
+    outputs, distinct = target.outputs(), records.distinct_messages(prepared)
     if len(outputs) > 1:
-        staging = f"{target.folder.rstrip('/')}/_staging/{target.load}-{batch:010d}-{uuid.uuid4().hex[:12]}"
-        distinct.write.parquet(staging)
-        distinct = spark.read.parquet(staging)
-    try:
-        if target.across_batches:
-            distinct = _unseen(distinct, target)
-        for output in outputs:
-            output.append(output.rows(distinct), target.load, batch)
-    finally:
-        if staging is not None:
-            tables.remove_own(spark, staging)
+        with tables.staged(distinct, target.folder) as written:
+            rows = _unseen(written, target) if target.across_batches else written
+            for output in outputs:
+                output.append(output.rows(rows), target.load, batch)
+    else:
+        outputs[0].append(outputs[0].rows(distinct), target.load, batch)
 
 
 def _unseen(batch: DataFrame, target: Target) -> DataFrame:
-    """The batch's messages whose coordinates no earlier batch of the load handled.
+    """The messages of a written batch whose coordinates no earlier batch of the load handled."""
+    ranges = handled_ranges(batch.sparkSession, target.seen)
+    if sequence.outside_ranges(batch.select(*COORDINATES), ranges, inside=True).isEmpty():
+        return batch  # as a rule; the outputs then need no join
+    return sequence.outside_ranges(batch, ranges)
+
+
+def handled_ranges(spark: SparkSession, log: str) -> DataFrame:
+    """The offset ranges in a log of handled coordinates; they may touch or overlap until folded."""
+    return tables.read_table(spark, log, StructType.fromDDL(RANGES_SCHEMA))
+
 
-    The log is read only within the batch's offset range of each partition (one small
-    row per partition, collected to build the filter), so Parquet statistics skip the
-    rest of the log.
+def fold_coordinates(spark: SparkSession, log: str) -> None:
+    """Replace the ranges that batches logged one by one by the longest runs of offsets.
+
+    The log answers as before at any moment; a failure leaves it as it was.
     """
-    spark = batch.sparkSession
-    if not tables.exists(spark, target.seen):
-        return batch
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
-    if not ranges:
-        return batch
-    within = None
-    for r in ranges:
-        term = (F.col("topic") == r.topic) & (F.col("partition") == r.partition) & F.col("offset").between(r.lo, r.hi)
-        within = term if within is None else within | term
-    seen = spark.read.option("recursiveFileLookup", "true").schema(_COORDINATE_SCHEMA).parquet(target.seen).where(within)
-    return batch.join(seen, on=COORDINATES, how="left_anti")
+    tables.rewrite(spark, log, lambda ranges: sequence.merge_ranges(ranges).coalesce(1))
 
 
 def load(messages: DataFrame, target: Target, at_millis: int | None = None) -> None:
@@ -281,23 +283,77 @@ def replay_quarantine(repairs: DataFrame, target: LoadTarget) -> None:
     """Land quarantined messages whose values have been repaired, each exactly once.
 
     ``repairs`` holds coordinates, ``repaired_at`` and the new ``value``. Of the repairs of a
-    message that pass validation, the earliest counts (then the smallest value). The target
-    must carry the coordinates: a message that is in the table, from an earlier replay say, has
-    left the quarantine (:func:`still_quarantined`) and doesn't land again.
+    message that pass validation, the earliest counts (then the smallest value). Landed messages
+    leave the quarantine. What a replay lands is written down first (:func:`replayed`), and a
+    replay that broke off is finished before the next one starts.
     """
     spark = repairs.sparkSession
+    log = _replays(target)
+    load = tables.load_id(spark, log, f"replay-{uuid.uuid4().hex[:16]}")
+    batch = max((last + 1 for _, last in tables.current(spark, log).batches.get(load, ())), default=0)
+    if batch > 0:
+        _land_replayed(spark, target, load, batch - 1)
     order = ["repaired_at", "value"]
     checked = records.classify(
         repairs, keep=[*COORDINATES, *order], schema=target.schema, defaults=target.defaults, fields=target.keep
     )
     good = checked.where(F.col("verdict") == "ok")
     first = good.groupBy(*COORDINATES).agg(F.min_by(F.struct("verdict", *target.keep), F.struct(*order)).alias("r"))
-    known = first.join(still_quarantined(spark, target).select(*COORDINATES), COORDINATES, "left_semi")
-    prepared = transforms.stamp(known.select(*COORDINATES, "r.*"), STAMP_COLUMN)
-    tables.append_batch(table_rows(prepared, target), target.table, f"replay-{uuid.uuid4().hex[:16]}")
+    waiting = tables.read_table(spark, target.quarantine).select(*COORDINATES, "timestamp")
+    known = first.join(waiting, COORDINATES)
+    tables.append_batch(transforms.stamp(known.select(*COORDINATES, "timestamp", "r.*"), STAMP_COLUMN), log, load, batch)
+    _land_replayed(spark, target, load, batch)
+
+
+def _replays(target: Target) -> str:
+    return f"{target.quarantine.rstrip('/')}/_replays"
 
 
-def still_quarantined(spark: SparkSession, target: LoadTarget) -> DataFrame:
-    """The quarantined messages that no replay has landed. The target must carry the coordinates."""
-    landed = tables.read_table(spark, target.table).select(*COORDINATES)
-    return tables.read_table(spark, target.quarantine).join(landed, COORDINATES, "left_anti")
+def _land_replayed(spark: SparkSession, target: LoadTarget, load: str, batch: int) -> None:
+    """Land what a replay has written down and take it out of the quarantine, as far as that isn't done yet."""
+    if not tables.current(spark, target.quarantine).holds(load, batch):
+        repaired = tables.read_batch(spark, _replays(target), load, batch)
+        target.output().append(table_rows(repaired, target), load, batch)
+        landed = repaired.select(*COORDINATES)
+        tables.rewrite(spark, target.quarantine, lambda rows: rows.join(landed, COORDINATES, "left_anti"), load, batch)
+
+
+def replayed(spark: SparkSession, target: LoadTarget) -> DataFrame:
+    """The repaired messages that replays have landed, with their coordinates and decoded fields."""
+    return tables.read_table(spark, _replays(target))
+
+
+def progress_log(path: str) -> Output:
+    """An output that logs what each batch took from every topic partition, and how far event time has come.
+
+    One row for each batch and partition seen so far: the smallest and largest offset taken, the
+    numbers of messages that landed, were rejected or skipped, and the partition's ``watermark``, its
+    largest message time up to then less 20 seconds. A partition's watermark depends on no other
+    partition and never moves back. The counts come from the rows that the batch has at hand.
+    """
+    schema = StructType.fromDDL(PROGRESS_SCHEMA)
+
+    def rows(prepared: DataFrame) -> DataFrame:
+        verdict = F.col("verdict")
+        return prepared.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+            F.count_if(verdict == "ok").alias("landed"),
+            F.count_if(verdict.isin(REJECTED)).alias("rejected"),
+            F.count_if(verdict == "skipped").alias("skipped"),
+            (F.max("timestamp") - F.expr("interval 20 seconds")).alias("watermark"),
+        )
+
+    def append(taken: DataFrame, load: str, batch: int) -> None:
+        spark = taken.sparkSession
+        try:  # the batch before names every partition seen so far
+            earlier = tables.read_batch(spark, path, load, batch - 1, schema)
+        except ValueError:
+            earlier = tables.read_table(spark, path, schema)
+        reached = earlier.groupBy("topic", "partition").agg(F.max("watermark").alias("reached"))
+        taken = taken.join(reached, ["topic", "partition"], "full")
+        taken = taken.withColumns({"batch": F.lit(batch).cast("long"), "watermark": F.greatest("watermark", "reached")})
+        taken = taken.fillna(0, ["landed", "rejected", "skipped"]).select(*schema.names)
+        tables.append_batch(taken.coalesce(1), path, load, batch)
+
+    return Output(rows, append)

@@ -122,8 +122,8 @@ def publish(
     """Write messages (``key, value, topic``) to a topic.
 
     ``fmt="kafka"`` produces to a broker (at-least-once: a retried task may repeat a
-    message); any other format appends them to a topic table at ``path`` as one keyed
-    batch, written once.
+    message); any other format appends them to a table at ``path`` as one keyed batch,
+    written once.
     """
     if fmt == "kafka":
         messages.write.format("kafka").options(**(options or {})).save()
