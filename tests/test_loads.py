@@ -1,11 +1,15 @@
 """Batch and streaming loads: laws of the quarantine, strictness, replays and idempotence."""
 
+import time
+
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from topicland.operators import records
+from messages_util import messages_df
+from topicland.operators import records, targets
 from topicland.plans import jobs, pipeline, reports
-from topicland.sources import tables, workspace
+from topicland.sources import tables, topic, workspace
 from topicland.streaming import runner
 
 
@@ -89,25 +93,42 @@ def test_publish_roundtrip(spark, small_dir):
     assert jobs.encode_decode_roundtrip(spark, small_dir).where(~F.col("same")).count() == 0
 
 
-def test_resumable_runner_raises_after_the_last_restart(spark, small_dir):
-    run = workspace.new_run(spark, "test_resumable")
+def test_resumable_runner_makes_four_attempts_and_raises_the_last_failure(spark, small_dir):
+    run, attempts = workspace.new_run(spark, "test_resumable"), []
     target = jobs.load_target(spark, small_dir, run, jobs.LANDING)
 
     def broken(batch, batch_id):
-        raise RuntimeError("made-up failure for the test")
+        attempts.append(batch_id)
+        raise RuntimeError(f"made-up failure {len(attempts)}")
 
     def start():
         return runner.start_load(jobs.stream_source(spark, small_dir), target, f"{run}/checkpoint", writer=broken)
 
-    with pytest.raises(Exception):
-        runner.run_resumable(start, restarts=1, delay_s=0)
+    with pytest.raises(StreamingQueryException, match="made-up failure 4"):
+        runner.run_resumable(start, delay_s=0)
+    assert attempts == [0, 0, 0, 0]
 
 
-def test_copies_in_later_micro_batches_land_once(spark, tmp_path_factory):
-    from messages_util import messages_df
-    from topicland.operators import targets
-    from topicland.sources import topic
+def test_a_row_far_behind_a_watermark_in_force_lands(spark, tmp_path):
+    times = {"1": [0, 5], "2": [7200, 7201], "3": [1, 7300]}  # seconds; the third batch begins with a late row
+    for k, (name, seconds) in enumerate(times.items()):
+        rows = [messages_df(spark, ['{"name":"%d"}' % s], first_offset=2 * k + i, seconds=1).withColumn(
+            "timestamp", F.timestamp_seconds(F.lit(1_772_000_000 + s))) for i, s in enumerate(seconds)]
+        rows[0].union(rows[1]).coalesce(1).write.parquet(f"{tmp_path}/src/{name}")
+        time.sleep(1.1)  # the file stream takes files in modification order
+    target = pipeline.LoadTarget(
+        table=f"{tmp_path}/table", columns=[targets.TableColumn("name", "STRING", True)], quarantine=f"{tmp_path}/quarantine"
+    )
+    options = {"maxFilesPerTrigger": "1", "recursiveFileLookup": "true"}
+    source = topic.read_topic(spark, fmt="parquet", path=f"{tmp_path}/src", options=options, streaming=True)
+    query = runner.start_load(source, target, f"{tmp_path}/checkpoint", available_now=True, across_batches=False)
+    query.awaitTermination()
+    marks = [p.eventTime.get("watermark") for p in query.recentProgress if p.numInputRows]
+    assert len(marks) == 3 and marks[2] > "2026-02-25T07"  # in force when the late row arrives
+    assert sorted(int(r.name) for r in jobs.read_target(spark, target).collect()) == [0, 1, 5, 7200, 7201, 7300]
 
+
+def test_copies_in_later_micro_batches_land_once(spark, tmp_path_factory):
     base = str(tmp_path_factory.mktemp("stream"))
     values = ['{"name":"a%d"}' % i for i in range(6)]
     messages_df(spark, values).write.parquet(f"{base}/src/first")

@@ -136,3 +136,16 @@ def test_kafka_options_read_from_the_earliest_offset_and_pass_credentials_throug
     secured = topic.kafka_options("broker:9098", "orbit-feed", authenticated=True, extra=extra)
     assert secured["kafka.security.protocol"] == "SASL_SSL"
     assert secured["kafka.sasl.jaas.config"] == "made-up-login required;"
+
+
+def test_the_check_of_tables_and_the_load_agree_on_every_type_name(spark):
+    types = "BYTE TINYINT SHORT SMALLINT INT INTEGER LONG BIGINT FLOAT REAL DOUBLE DEC DECIMAL DECIMAL(20) DEC(19,0) NUMERIC(20,0) NUMERIC".split()
+    types += ["decimal( 20 , 1 )", "string", "ARRAY<STRING>", "VARCHAR(5)", "no type"]
+    names = ["flinked_at", "name", "ase_internal_schemaVersion", "ase_internal_errors", "note"]
+    rows = [(f"{c} {t}", 1, c, t, True) for c in names for t in types]
+    defined = spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string, nullable boolean")
+    found = {r.table_name: r.reason for r in targets.check_targets(defined).collect()}
+    loads = {r[0]: targets.check_columns([targets.TableColumn(*r[2:])], targets.LOADED_FIELDS)[0] for r in rows}
+    assert found == loads
+    usable = {t for t in types if found[f"flinked_at {t}"] is None}
+    assert usable == {"LONG", "BIGINT", "DECIMAL(20)", "DEC(19,0)", "NUMERIC(20,0)", "decimal( 20 , 1 )"}  # 19 digits or more before the point

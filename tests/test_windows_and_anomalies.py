@@ -58,3 +58,15 @@ def test_ordinary_hours_are_normal_beside_a_burst_of_nearly_all_messages(spark):
     df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
     found = reports.hourly_anomalies(df).collect()
     assert len(found) == 13 and [r.hour for r in found if r.anomaly] == [(T0 + timedelta(hours=6)).replace(tzinfo=None)]
+
+
+def test_messages_with_wrong_dates_change_no_other_hour(spark):
+    def hours(*extra):
+        rows = [("orbit-feed", 0, o, T0 + timedelta(hours=o // 5)) for o in range(240)]
+        rows += [("orbit-feed", 0, 1000 + k, at) for k, at in enumerate(extra)]
+        df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp")
+        return {r.hour: r.anomaly for r in reports.hourly_anomalies(df).collect()}
+
+    wrong = [datetime(1970, 1, 1, tzinfo=timezone.utc), T0 + timedelta(days=36500)]
+    ordinary, found = hours(), hours(*wrong)
+    assert len(found) == len(ordinary) + 2 and ordinary.items() <= found.items() and not any(ordinary.values())

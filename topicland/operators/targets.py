@@ -15,6 +15,7 @@ from collections.abc import Sequence
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -86,6 +87,14 @@ def _ddl_type(text: str) -> DataType:
     return DataType.fromDDL(text)
 
 
+def _takes(text: str | None, source: DataType | None) -> bool:
+    """Whether ``text`` names a type that Spark knows and that holds every value of ``source`` (if any) unchanged."""
+    try:
+        return text is not None and (source is None or widens(source, _ddl_type(text))) and bool(_ddl_type(text))
+    except ParseException:
+        return False
+
+
 def table_columns(target_columns: DataFrame, table: str) -> list[TableColumn]:
     """Column definitions of one table, in ordinal order (a table has few columns)."""
     rows = (
@@ -107,7 +116,7 @@ def check_columns(columns: Sequence[TableColumn], offered: StructType) -> tuple[
         return "bad_name", _matched(columns, by_name)
     for c in columns:
         f = by_name.get(c.name.lower())
-        if f is not None and not widens(f.dataType, _ddl_type(c.data_type)):
+        if not _takes(c.data_type, f and f.dataType):
             return "type", _matched(columns, by_name)
     for c in columns:
         f = by_name.get(c.name.lower())
@@ -161,22 +170,26 @@ def check_targets(target_columns: DataFrame, offered: StructType = LOADED_FIELDS
     """One verdict row per target table: ``table_name, usable, reason, matched``.
 
     Runs as a Spark aggregation over the definitions joined to the offered fields (a fixed
-    list of a few names, broadcast).
+    list of a few names, broadcast). Spark reads each distinct type once, as a load would; there
+    are few.
     """
     spark: SparkSession = target_columns.sparkSession
     fields = spark.createDataFrame(
-        [(f.name.lower(), f.dataType.simpleString(), f.nullable) for f in offered.fields],
-        "field_key string, field_type string, field_nullable boolean",
+        [(f.name.lower(), f.nullable) for f in offered.fields], "field_key string, field_nullable boolean"
+    )
+    named = [r.data_type for r in target_columns.select("data_type").distinct().collect()]
+    types = spark.createDataFrame(
+        [(t, _takes(t, None), [f.name.lower() for f in offered.fields if _takes(t, f.dataType)]) for t in named],
+        "named string, known boolean, takes array<string>",
     )
-    cols = target_columns.select(
-        "table_name", "ordinal", "column_name", F.upper("data_type").alias("data_type"), "nullable"
-    ).distinct()
+    cols = target_columns.select("table_name", "ordinal", "column_name", "data_type", "nullable").distinct()
+    cols = cols.join(F.broadcast(types), F.col("data_type").eqNullSafe(F.col("named")))
     joined = cols.join(F.broadcast(fields), F.lower("column_name") == F.col("field_key"), "left")
-    ok_type = _widens_expr(F.col("field_type"), F.col("data_type"))
+    ok_type = F.col("known") & (F.col("field_key").isNull() | F.array_contains("takes", F.col("field_key")))
     per_column = joined.select(
         "table_name",
         (~F.col("column_name").rlike(rf"^{NAME_RULE}\z")).alias("bad_name"),
-        (F.col("field_key").isNotNull() & ~ok_type).alias("bad_type"),
+        (~ok_type).alias("bad_type"),
         (~F.col("nullable") & (F.col("field_key").isNull() | F.col("field_nullable"))).alias("bad_null"),
         F.col("field_key").isNotNull().alias("matches"),
     )
@@ -190,24 +203,3 @@ def check_targets(target_columns: DataFrame, offered: StructType = LOADED_FIELDS
         F.when(F.col("bad_name"), "bad_name").when(F.col("bad_type"), "type").when(F.col("bad_null"), "not_null")
     )
     return agg.select("table_name", reason.isNull().alias("usable"), reason.alias("reason"), "matched")
-
-
-def _widens_expr(field_type, column_type):
-    """SQL form of :func:`widens` for the simple types a record offers."""
-    aliases = {"INTEGER": "INT", "LONG": "BIGINT", "SHORT": "SMALLINT", "BYTE": "TINYINT"}
-    column = F.regexp_replace(column_type, r"\s+", "")
-    for k, v in aliases.items():
-        column = F.regexp_replace(column, rf"\b{k}\b", v)
-    source = F.upper(field_type)
-    integral = {"TINYINT": 3, "SMALLINT": 5, "INT": 10, "BIGINT": 19}
-    widths = F.create_map(*[x for k, v in integral.items() for x in (F.lit(k), F.lit(v))])
-    src = F.element_at(widths, source)
-    dst = F.element_at(widths, column)
-    decimal = r"^DECIMAL\((\d+),(\d+)\)$"
-    digits = F.regexp_extract(column, decimal, 1).cast("int") - F.regexp_extract(column, decimal, 2).cast("int")
-    wider_integral = src.isNotNull() & (
-        F.coalesce(dst >= src, F.lit(False))
-        | (column.startswith("DECIMAL") & F.coalesce(digits >= src, F.lit(False)))
-        | ((column == "DOUBLE") & (src <= 10))
-    )
-    return (source == column) | F.coalesce(wider_integral, F.lit(False))

@@ -312,21 +312,20 @@ def hourly_anomalies(messages: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Hours whose message count departs from the partition's normal hourly volume.
 
     ``messages`` holds one row per message with ``topic, partition, offset, timestamp``. Normal
-    is learned per partition from every hour with messages, and from the empty hours of its
-    active span, counted as 0: the median hourly count, and the median absolute deviation as
-    spread. The span reaches from the first to the last message that is not late (over 20 s
-    behind an earlier offset), so very late messages do not stretch it. ``score`` is the robust
-    z-score of all these hours; those beyond ``threshold`` are flagged.
+    is learned per partition from every hour with messages, and from the empty hours between two
+    of them that are at most a day apart, counted as 0: the median hourly count, and the median
+    absolute deviation as spread. Longer silences aren't counted, so that a message with a wrong
+    date only adds its own hour. ``score`` is the robust z-score of all these hours; those beyond
+    ``threshold`` are flagged.
     """
     hourly = messages.groupBy(*PARTITION, utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("messages")
     )
-    rows = sequence.with_running_max_before(messages.select(*PARTITION, "offset", "timestamp"), "timestamp")
-    behind = F.unix_micros("running_max") - F.unix_micros("timestamp")
-    on_time = rows.where(F.coalesce(behind, F.lit(0)) <= 20_000_000)
-    span = on_time.groupBy(*PARTITION).agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
-    hours = F.explode(F.sequence(utc_hour(F.col("lo")), utc_hour(F.col("hi")), F.expr("INTERVAL 1 HOUR")))
-    hours = span.select(*PARTITION, hours.alias("hour")).union(hourly.select(*PARTITION, "hour")).distinct()
+    before = F.lag("hour").over(Window.partitionBy(*PARTITION).orderBy("hour"))  # one row an hour
+    one, day = F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 24 HOURS")
+    since = F.when(before + day >= F.col("hour"), before + one).otherwise(F.col("hour"))
+    hours = hourly.select(*PARTITION, "hour", since.alias("since"))
+    hours = hours.select(*PARTITION, F.explode(F.sequence("since", "hour", one)).alias("hour"))
     counted = hours.join(hourly, on=[*PARTITION, "hour"], how="left").fillna(0, subset=["messages"])
     normal = counted.groupBy(*PARTITION).agg(F.median("messages").alias("expected"))
     spread = (
