@@ -139,6 +139,9 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
         weights = {s: w for s, w in weights.items() if s not in expected}
     expected |= {s: left * w / sum(weights.values()) for s, w in weights.items()}
     assert target == pytest.approx(expected)
+    mixed = mixing.mix(docs.withColumnsRenamed({"key": "SIZE", "lang": "Copies"}))
+    assert mixed.columns == ["doc_id", "text", "Copies", "source", "n_chars", "SIZE", "copies_"]
+    assert {r.doc_id: r.copies_ for r in mixed.collect()} == {r.doc_id: r.taken // r.size for r in rows if r.taken}
     # Whole documents are taken, so a source can miss its target by a part of one.
     assert {s: (taken[s], target[s], largest[s]) for s in target if abs(taken[s] - target[s]) > largest[s]} == {}
 

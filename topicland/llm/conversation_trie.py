@@ -18,13 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicland.llm.storage import scratch, spread_join, staged
+from topicland.llm.storage import Keep, scratch, spread_join, staged
 
 PREFIX = ["depth", "x", "y"]  # a sequence of turns: its length and two hashes of it
 _TOTALS = ["n_leaves", "saved_tokens"]
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def in_order(turns: DataFrame) -> DataFrame:
     """The conversations' turns with ``place``, which rises with turn (null first), role and text.

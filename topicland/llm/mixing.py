@@ -71,6 +71,33 @@ def _ratio(copies: Column, draw: Column) -> Column:
     return u / (1 - u) * F.try_divide(1 - p, p)  # null where nothing is left to draw
 
 
+def _by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    facts = facts.withColumnRenamed("source", "named")
+    return rows.join(facts, F.col("source").eqNullSafe(F.col("named"))).drop("named")
+
+
+def _sized(documents: DataFrame, appeal: str | None) -> dict[str, Column]:
+    """What decides about a document beside its source: its words, its random draw and how much it is liked."""
+    likes = F.greatest(F.coalesce(F.col(appeal).cast("double"), F.lit(1.0)), F.lit(1e-6)) if appeal else F.lit(1.0)
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return {"size": size, "draw": F.xxhash64("doc_id", "text"), "appeal": likes}
+
+
+def _drawn(rows: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """``rows`` with their source's targets, the ``whole`` copies they are sure of and the ``ratio`` that ranks them for one more."""
+    copies = F.least(F.lit(float(most)), F.col("level") * F.col("appeal"))
+    rows = _by_source(rows, targets).withColumn("copies", F.coalesce(copies, F.lit(0.0)))
+    return rows.withColumns({"whole": F.floor("copies"), "ratio": _ratio(F.col("copies"), F.col("draw"))})
+
+
+def _copies() -> Column:
+    """How often a row of :func:`_drawn` is taken, by its source's limits (:func:`_limits`)."""
+    # Without a limit, a source either needs all that is left or nothing.
+    extra = F.when(F.col("ratio").isNull(), 0).when(F.col("limit").isNull(), F.col("more").cast("int"))
+    extra = extra.otherwise((F.col("ratio") <= F.col("limit")).cast("int"))
+    return F.col("whole") + F.coalesce(extra, F.lit(0))
+
+
 def plan(documents: DataFrame, weights: DataFrame | None = None, most: int = 3, appeal: str | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken`` of every row.
 
@@ -79,17 +106,14 @@ def plan(documents: DataFrame, weights: DataFrame | None = None, most: int = 3,
     words by weight; no source, and no document, is taken more than ``most`` times. Rows that
     repeat another's id and text are drawn together. Without words, nothing is taken.
     """
-    likes = F.greatest(F.coalesce(F.col(appeal).cast("double"), F.lit(1.0)), F.lit(1e-6)) if appeal else F.lit(1.0)
-    sizes = staged(
-        documents.select(
-            "doc_id",
-            "source",
-            F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-            F.xxhash64("doc_id", "text").alias("draw"),
-            likes.alias("appeal"),
-        ),
-        "mixing",
-    )
+    sizes = staged(documents.select("doc_id", "source", *[c.alias(n) for n, c in _sized(documents, appeal).items()]), "mixing")
+    found = _drawn(sizes, _limits(sizes, weights, most, appeal), most)
+    taken = (_copies() * F.col("size")).cast("long").alias("taken")
+    return found.select("doc_id", "source", "size", "source_size", "target", taken)
+
+
+def _limits(sizes: DataFrame, weights: DataFrame | None, most: int, appeal: str | None) -> DataFrame:
+    """One row for each source: its size, target and level, and the ``limit`` up to which documents are taken once more."""
     sources = staged(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), "mixing")
     if weights is None:
         weight = F.element_at(F.array(*map(F.lit, (5, 2, 1))), (F.col("rank") % 3 + 1).cast("int"))
@@ -102,20 +126,14 @@ def plan(documents: DataFrame, weights: DataFrame | None = None, most: int = 3,
     target = F.least(F.col("cap").cast("double"), F.col("weight") * F.lit(level["level"] if level else 0.0))
     targets = staged(sources.select("source", "source_size", F.when(F.col("weight") > 0, target).otherwise(0.0).alias("target")), "mixing")
 
-    def by_source(rows: DataFrame, facts: DataFrame) -> DataFrame:
-        facts = facts.withColumnRenamed("source", "named")
-        return rows.join(facts, F.col("source").eqNullSafe(F.col("named"))).drop("named")
-
     if appeal:
-        capped = by_source(sizes, targets).where("size > 0").select(
+        capped = _by_source(sizes, targets).where("size > 0").select(
             "source", (F.col("size") * F.col("appeal")).alias("weight"), (most * F.col("size")).alias("cap"), F.col("target").alias("total")
         )
-        targets = staged(by_source(targets, levels(capped, "source")), "mixing")
+        targets = staged(_by_source(targets, levels(capped, "source")), "mixing")
     else:
         targets = targets.withColumn("level", F.try_divide(F.col("target"), F.col("source_size")))
-    copies = F.least(F.lit(float(most)), F.col("level") * F.col("appeal"))
-    drawn = by_source(sizes, targets).withColumn("copies", F.coalesce(copies, F.lit(0.0)))
-    drawn = drawn.withColumns({"whole": F.floor("copies"), "ratio": _ratio(F.col("copies"), F.col("draw"))})
+    drawn = _drawn(sizes, targets, most)
 
     # Where in each source the ranking ends: sum words by slices of the ratio, then rank one slice.
     part = F.floor(F.col("ratio") / (1 + F.col("ratio")) * SLICES)
@@ -127,26 +145,25 @@ def plan(documents: DataFrame, weights: DataFrame | None = None, most: int = 3,
     slices = slices.withColumn("before", F.sum("words").over(own.orderBy("slice")) - F.col("words"))
     edge = slices.where("before < missing and before + words >= missing").select("source", "slice", F.col("missing") - F.col("before"))
     edge = staged(edge.toDF("source", "slice", "missing"), "mixing")
-    last = by_source(drawn.withColumn("part", part), edge).where("part = slice and size > 0")
+    last = _by_source(drawn.withColumn("part", part), edge).where("part = slice and size > 0")
     upto = F.sum("size").over(own.orderBy("ratio"))
     last = last.withColumn("over", upto - F.col("size") / 2 - F.col("missing")).groupBy("source")
     # Below the slice all are taken; within it, those that bring the sum nearer to what is missing.
     last = last.agg(F.max(F.when(F.col("over") <= 0, F.col("ratio"))).alias("within"), F.min("slice").alias("slice"))
     below = F.col("slice") / SLICES
     limits = staged(last.select("source", F.coalesce("within", below / (1 - below) * (1 - 1e-12)).alias("limit")), "mixing")
-    found = drawn.join(limits.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")), "left")
-    missing = slices.groupBy("source").agg((F.max("missing") > 0).alias("more")).withColumnRenamed("source", "short")
-    found = found.join(missing, F.col("source").eqNullSafe(F.col("short")), "left")
-    # Without a limit, a source either needs all that is left or nothing.
-    extra = F.when(F.col("ratio").isNull(), 0).when(F.col("limit").isNull(), F.col("more").cast("int"))
-    extra = extra.otherwise((F.col("ratio") <= F.col("limit")).cast("int"))
-    taken = ((F.col("whole") + F.coalesce(extra, F.lit(0))) * F.col("size")).cast("long")
-    return found.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"), "draw")
+    missing = slices.groupBy("source").agg((F.max("missing") > 0).alias("more"))
+    for facts in (limits, missing):
+        facts = facts.withColumnRenamed("source", "named")
+        targets = targets.join(facts, F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
+    return staged(targets, "mixing")
 
 
 def mix(documents: DataFrame, weights: DataFrame | None = None, most: int = 3, appeal: str | None = None) -> DataFrame:
     """The documents that ``plan`` takes, with all their columns and ``copies``, how often each is taken."""
-    key, copies = free_name(documents, "key"), free_name(documents, "copies")
-    taken = plan(documents, weights, most, appeal).where("taken > 0")
-    taken = taken.select(F.col("draw").alias(key), F.expr("cast(taken div size as int)").alias(copies)).distinct()
-    return documents.join(taken, F.xxhash64("doc_id", "text") == F.col(key)).drop(key)
+    copies, facts = free_name(documents, "copies"), _sized(documents, appeal)
+    sizes = staged(documents.select("source", *[c.alias(n) for n, c in facts.items()]), "mixing")
+    # The few limits of a source go to its documents, so that no text moves.
+    rows = documents.select(F.struct("*").alias("row"), "source", *[c.alias(n) for n, c in facts.items()])
+    rows = _drawn(rows, _limits(sizes, weights, most, appeal), most).withColumn("times", _copies().cast("int"))
+    return rows.where("times > 0 and size > 0").select("row.*", F.col("times").alias(copies))

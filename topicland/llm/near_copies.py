@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicland.llm import hashing
-from topicland.llm.storage import staged
+from topicland.llm.storage import Keep, scratch, staged
 
 SHINGLE = 5
 GROUPS = 128  # coordinates of a point
@@ -189,40 +189,39 @@ def _search(percent: int):
     return search
 
 
-def _linked(documents: DataFrame, pairs: DataFrame, points: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+def _linked(documents: DataFrame, pairs: DataFrame, points: DataFrame, levels: np.ndarray, percent: int, keep: Keep) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose sets are similar enough.
 
     Whole sets are made only for pairs that their points leave in question.
     """
-    pairs = staged(_possible(pairs.distinct(), points, percent), "near_copies")
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    ids = staged(asked.join(points, "set_id").select("set_id", F.col("doc_id").alias("id")), "near_copies")
-    ids = F.broadcast(ids) if ids.count() <= SMALL else ids
-    texts = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
-    sets = texts.mapInArrow(_sets(levels), "set_id long, check long, shingles array<long>").where("set_id = check")
-    sets = staged(sets.select("set_id", "shingles"), "near_copies")  # a row may repeat; so may its pairs
-    left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    both = F.size("x") + F.size("y") - shared
-    return pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b").distinct()
-
-
-def components(edges: DataFrame) -> DataFrame:
+    with scratch(documents.sparkSession, "near_copies") as brief:
+        pairs = brief(_possible(pairs.distinct(), points, percent))
+        asked = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        ids = brief(asked.join(points, "set_id").select("set_id", F.col("doc_id").alias("id")))
+        ids = F.broadcast(ids) if ids.count() <= SMALL else ids
+        texts = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
+        sets = texts.mapInArrow(_sets(levels), "set_id long, check long, shingles array<long>").where("set_id = check")
+        sets = brief(sets.select("set_id", "shingles"))  # a row may repeat; so may its pairs
+        left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
+        right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+        shared = F.size(F.array_intersect("x", "y"))
+        both = F.size("x") + F.size("y") - shared
+        return keep(pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b").distinct())
+
+
+def components(edges: DataFrame, keep: Keep) -> DataFrame:
     """``node`` and ``label`` (the smallest node it is connected with) of all nodes in ``edges`` (a, b)."""
-    both = staged(edges.union(edges.select("b", "a")).toDF("node", "other").distinct(), "near_copies")
-    labels = staged(both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), "near_copies")
-    while True:
-        seen = both.join(labels.toDF("other", "theirs"), "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
-        nearer = labels.join(seen, "node").select("node", F.least("label", "theirs").alias("next"), "label")
-        jump = labels.toDF("next", "further")
-        after = staged(
-            nearer.join(jump, "next").select("node", F.least("next", "further").alias("label"), (F.least("next", "further") < F.col("label")).alias("moved")),
-            "near_copies",
-        )
-        labels = after.select("node", "label")
-        if after.where("moved").isEmpty():
-            return labels
+    with scratch(edges.sparkSession, "components") as brief:
+        both = brief(edges.union(edges.select("b", "a")).toDF("node", "other").distinct())
+        labels, moving = brief(both.groupBy("node").agg(F.least("node", F.min("other")).alias("label"))), True
+        while moving:
+            seen = both.join(labels.toDF("other", "theirs"), "other").groupBy("node").agg(F.min("theirs").alias("theirs"))
+            nearer = labels.join(seen, "node").select("node", F.least("label", "theirs").alias("next"), "label")
+            jump = labels.toDF("next", "further")
+            label = F.least("next", "further")
+            after = brief(nearer.join(jump, "next").select("node", label.alias("label"), (label < F.col("label")).alias("moved")))
+            labels, moving = after.select("node", "label"), not after.where("moved").isEmpty()
+        return keep(labels)
 
 
 def link(documents: DataFrame, percent: int = 80) -> DataFrame:
@@ -234,52 +233,51 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
     shingle; an empty or null text has none, links with nothing and is its own component.
     Repeated rows are equal sets.
     """
-    levels = shingle_levels(documents)
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    rows = staged(
-        documents.select("doc_id", "text").mapInArrow(
+    with scratch(documents.sparkSession, "near_copies") as keep:
+        levels = shingle_levels(documents)
+        kind = documents.schema["doc_id"].dataType.simpleString()
+        rows = documents.select("doc_id", "text").mapInArrow(
             _sketches(levels, percent), f"doc_id {kind}, n_shingles long, set_id long, point array<int>, keys array<long>"
-        ),
-        "near_copies",
-    )
-    filled = rows.where("n_shingles > 0")
-    copies = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = staged(copies.drop("n"), "near_copies")
-    single = filled.join(copies, "set_id", "left").where("first is null or doc_id = first")  # equal sets count once
-    posts = single.select("set_id", F.explode("keys").alias("key")).repartition("key")
-    member = F.xxhash64("set_id")
-    shared = posts.groupBy("key").agg(
-        F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.bit_xor(member).alias("x"), F.count("*").alias("n")
-    )
-    # Shingles that the same sets have make one tree.
-    shared = shared.where("a <> b").select("key", F.xxhash64("a", "b", "x", "n").alias("tree"))
-    trees = staged(posts.join(shared.hint("shuffle_hash"), "key").select("tree", "set_id").distinct(), "near_copies")
-    points = single.join(trees.select("set_id").distinct(), "set_id")
-    points = staged(points.select("set_id", "n_shingles", "point", "doc_id").dropDuplicates(["set_id"]), "near_copies")
-
-    labels, edges = points.select("set_id", F.col("set_id").alias("label")), None
-    for turn in (1, 2):
+        )
+        rows = keep(rows)
+        filled = rows.where("n_shingles > 0")
+        copies = filled.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+        copies = keep(copies.drop("n"))
+        single = filled.join(copies, "set_id", "left").where("first is null or doc_id = first")  # equal sets count once
+        posts = single.select("set_id", F.explode("keys").alias("key")).repartition("key")
+        member = F.xxhash64("set_id")
+        shared = posts.groupBy("key").agg(
+            F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.bit_xor(member).alias("x"), F.count("*").alias("n")
+        )
+        # Shingles that the same sets have make one tree.
+        shared = shared.where("a <> b").select("key", F.xxhash64("a", "b", "x", "n").alias("tree"))
+        trees = keep(posts.join(shared.hint("shuffle_hash"), "key").select("tree", "set_id").distinct())
+        points = single.join(trees.select("set_id").distinct(), "set_id")
+        points = keep(points.select("set_id", "n_shingles", "point", "doc_id").dropDuplicates(["set_id"]))
+
+        labels, edges = points.select("set_id", F.col("set_id").alias("label")), None
+        for turn in (1, 2):
+            placed = trees.join(labels, "set_id")
+            centre = placed.groupBy("tree").agg(F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", F.lit(turn))).alias("centre"))
+            pairs = placed.join(centre, "tree").where("label <> centre.label")
+            pairs = pairs.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
+            found = _linked(documents, pairs, points, levels, percent, keep)
+            edges = edges.union(found) if edges else found
+            labels = _labelled(points, edges, keep)
         placed = trees.join(labels, "set_id")
-        centre = placed.groupBy("tree").agg(F.min_by(F.struct("set_id", "label"), F.xxhash64("set_id", F.lit(turn))).alias("centre"))
-        pairs = placed.join(centre, "tree").where("label <> centre.label")
-        pairs = pairs.select(F.least("set_id", "centre.set_id").alias("a"), F.greatest("set_id", "centre.set_id").alias("b"))
-        found = staged(_linked(documents, pairs, points, levels, percent), "near_copies")
-        edges = edges.union(found) if edges else found
-        labels = _labelled(points, edges)
-    placed = trees.join(labels, "set_id")
-    apart = placed.groupBy("tree").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
-    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("n_shingles")
-    rest = placed.join(apart, "tree", "left_semi").join(points, "set_id").withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
-    rest = rest.select("tree", (band + F.col("guest").cast("int")).alias("band"), "guest", "set_id", "label", "n_shingles", "point")
-    pairs = rest.groupBy("tree", "band").applyInArrow(_search(percent), "a long, b long")
-    found = staged(_linked(documents, pairs, points, levels, percent), "near_copies")
-    labels = _labelled(points, edges.union(found)).where("label <> set_id").withColumnRenamed("label", "group")
-
-    named = rows.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
-    named = named.withColumn("group", F.coalesce("group", "set_id"))
-    first = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    alone = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return named.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce(alone, "doc_id").alias("component_id"))
+        apart = placed.groupBy("tree").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
+        band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("n_shingles")
+        rest = placed.join(apart, "tree", "left_semi").join(points, "set_id").withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
+        rest = rest.select("tree", (band + F.col("guest").cast("int")).alias("band"), "guest", "set_id", "label", "n_shingles", "point")
+        pairs = rest.groupBy("tree", "band").applyInArrow(_search(percent), "a long, b long")
+        found = _linked(documents, pairs, points, levels, percent, keep)
+        labels = _labelled(points, edges.union(found), keep).where("label <> set_id").withColumnRenamed("label", "group")
+
+        named = rows.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
+        named = named.withColumn("group", F.coalesce("group", "set_id"))
+        first = named.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+        alone = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+        return staged(named.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce(alone, "doc_id").alias("component_id")), "near_copies")
 
 
 def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
@@ -290,7 +288,7 @@ def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where((100 + percent) * shared >= percent * (F.col("n") + F.col("m"))).select("a", "b")
 
 
-def _labelled(points: DataFrame, edges: DataFrame) -> DataFrame:
+def _labelled(points: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:
     """``set_id`` and ``label`` of all points, those without edges labelled by themselves."""
-    found = components(edges).withColumnRenamed("node", "set_id")
+    found = components(edges, keep).withColumnRenamed("node", "set_id")
     return points.select("set_id").join(found, "set_id", "left").select("set_id", F.coalesce("label", "set_id").alias("label"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from topicland.sources import tables, workspace
 
+Keep = Callable[[DataFrame], DataFrame]  # writes a table and reads it back
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -31,7 +33,7 @@ def _written(frame: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def scratch(spark: SparkSession, job: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch(spark: SparkSession, job: str) -> Iterator[Keep]:
     """A function that writes tables as :func:`staged` does; they are removed when the block ends.
 
     What the block returns must not read them.

@@ -213,7 +213,7 @@ def link(vectors: DataFrame, least: float = 0.98, task: int = TASK) -> DataFrame
             groups = groups.union(dealt.withColumn("guest", F.col("own") < F.col("part")).select(*columns))
         found = keep(groups.groupBy(*_GROUP).applyInArrow(_search(least), "vector long, n_links long, first long"))
 
-        joined = components(found.where("vector <> first").select(F.col("vector").alias("a"), F.col("first").alias("b")))
+        joined = components(found.where("vector <> first").select(F.col("vector").alias("a"), F.col("first").alias("b")), keep)
         counts = found.groupBy("vector").agg(F.sum("n_links").alias("n_links"))
         same = same.select("x", "y", "n", "vec_id", "vector").join(counts, "vector", "left").join(joined.withColumnRenamed("node", "vector"), "vector", "left")
         same = keep(same.withColumns({"n_links": F.coalesce("n_links", F.lit(0)) + F.col("n") - 1, "label": F.coalesce("label", "vector")}))
