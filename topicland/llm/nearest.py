@@ -84,7 +84,7 @@ def search_shard(ids, vectors, query_ids, queries, pivots: np.ndarray, ranks: in
 
 
 def nearest(
-    vectors: DataFrame, queries: DataFrame, most: int = 20, pivots: int = 128, ranks: int = 32, share: float = 0.25
+    vectors: DataFrame, queries: DataFrame, most: int = 20, pivots: int = 128, ranks: int = 64, share: float = 0.25
 ) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``most`` nearest vectors.
 
