@@ -15,6 +15,11 @@ that several sets have gets a tree of those sets. This loses no pair.
 Equal sets are one point. Before the trees are searched, every point is compared with one or two
 others of its tree, which joins large groups of near copies at the cost of a comparison for each
 member; trees whose points all belong together by then are left out.
+
+Near copies meet in many trees. Each point names a few of its trees, the smallest, and a tree
+leaves a pair to any smaller one that both points name. So nearly every pair is found once, and
+none is lost: the smallest tree that two points share never leaves it to another. Large trees are
+searched in blocks, each pair of blocks in a task of its own.
 """
 
 from __future__ import annotations
@@ -31,6 +36,9 @@ from topicland.llm.storage import Keep, scratch, staged
 
 SHINGLE = 5
 GROUPS = 128  # coordinates of a point
+PARITIES = 1024  # finer groups, of which a set keeps only whether their counts are odd
+NAMED = 16  # trees that a point names
+BLOCK = 8192  # points of a tree that are searched in one task, or with those of one other block
 SKETCH_BITS = 22  # counters for shingle frequencies, as a power of two
 LEAF = 64  # points in a leaf of the tree, and boxes in a node
 SMALL = 1_000_000  # rows of ids that may be sent to every executor
@@ -92,18 +100,25 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(hashing.mix(np.array([mixed.sum(dtype=np.uint64) ^ hashing.mix(mixed + np.uint64(1)).sum(dtype=np.uint64)]))[0].view(np.int64))
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each fine group: two sets differ in at least as many shingles as in bits."""
+    finer = (shingles // np.uint64(GROUPS) % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(finer, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
 def _sketches(levels: np.ndarray, percent: int):
     def sketch(batches):
         for batch in batches:
             for part, texts in hashing.parts(batch, "text"):
                 hashes, begin, end = _row_shingles(texts)
-                sizes, ids, points, keys = [], [], [], []
+                sizes, ids, points, odd, keys = [], [], [], [], []
                 for low, high in zip(begin, end):
                     own = _set(hashes[low:high], levels)
                     n = len(own)
                     ids.append(_set_id(own))
                     sizes.append(n)
                     points.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype(np.int32))
+                    odd.append(_parities(own))
                     keys.append(own[: n - -(-percent * n // 100) + 1].view(np.int64) if n else own.view(np.int64))
                 yield pa.record_batch(
                     [
@@ -111,9 +126,10 @@ def _sketches(levels: np.ndarray, percent: int):
                         pa.array(sizes, pa.int64()),
                         pa.array(ids, pa.int64()),
                         pa.array(points, pa.list_(pa.int32())),
+                        pa.array(odd, pa.list_(pa.int64())),
                         pa.array(keys, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "point", "keys"],
+                    ["doc_id", "n_shingles", "set_id", "point", "odd", "keys"],
                 )
 
     return sketch
@@ -174,6 +190,11 @@ def close_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, guest
         yield from join(len(tree) - 1, 0, 0)
 
 
+def _elsewhere(x: np.ndarray, y: np.ndarray, tree: int) -> np.ndarray:
+    """For rows of named trees, whether both name one that is smaller than ``tree``."""
+    return ((x[:, :, None] == y[:, None]) & (x < tree)[:, :, None]).any((1, 2))
+
+
 def _search(percent: int):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -181,7 +202,13 @@ def _search(percent: int):
         ids = table["set_id"].to_numpy()
         points = table["point"].combine_chunks().flatten().to_numpy().reshape(len(ids), GROUPS)
         guests = table["guest"].to_numpy(zero_copy_only=False)
-        found = list(close_pairs(points, table["n_shingles"].to_numpy(), table["label"].to_numpy(), guests, percent))
+        named = table["named"].combine_chunks().flatten().to_numpy().reshape(len(ids), NAMED)
+        tree, block, cell = table["tree"][0].as_py(), table["block"].to_numpy(), table["cell"][0].as_py()
+        found = []
+        for x, y in close_pairs(points, table["n_shingles"].to_numpy(), table["label"].to_numpy(), guests, percent):
+            here = (block[x] != block[y]) | (cell["low"] == cell["high"])
+            here[here] = ~_elsewhere(named[x[here]], named[y[here]], tree)
+            found.append((x[here], y[here]))
         a = np.concatenate([ids[x] for x, _ in found] or [ids[:0]])
         b = np.concatenate([ids[y] for _, y in found] or [ids[:0]])
         return pa.table([np.minimum(a, b), np.maximum(a, b)], schema=schema)
@@ -237,7 +264,7 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
         levels = shingle_levels(documents)
         kind = documents.schema["doc_id"].dataType.simpleString()
         rows = documents.select("doc_id", "text").mapInArrow(
-            _sketches(levels, percent), f"doc_id {kind}, n_shingles long, set_id long, point array<int>, keys array<long>"
+            _sketches(levels, percent), f"doc_id {kind}, n_shingles long, set_id long, point array<int>, odd array<long>, keys array<long>"
         )
         rows = keep(rows)
         filled = rows.where("n_shingles > 0")
@@ -253,7 +280,7 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
         shared = shared.where("a <> b").select("key", F.xxhash64("a", "b", "x", "n").alias("tree"))
         trees = keep(posts.join(shared.hint("shuffle_hash"), "key").select("tree", "set_id").distinct())
         points = single.join(trees.select("set_id").distinct(), "set_id")
-        points = keep(points.select("set_id", "n_shingles", "point", "doc_id").dropDuplicates(["set_id"]))
+        points = keep(points.select("set_id", "n_shingles", "point", "odd", "doc_id").dropDuplicates(["set_id"]))
 
         labels, edges = points.select("set_id", F.col("set_id").alias("label")), None
         for turn in (1, 2):
@@ -265,11 +292,7 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
             edges = edges.union(found) if edges else found
             labels = _labelled(points, edges, keep)
         placed = trees.join(labels, "set_id")
-        apart = placed.groupBy("tree").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a <> b")
-        band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("n_shingles")
-        rest = placed.join(apart, "tree", "left_semi").join(points, "set_id").withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
-        rest = rest.select("tree", (band + F.col("guest").cast("int")).alias("band"), "guest", "set_id", "label", "n_shingles", "point")
-        pairs = rest.groupBy("tree", "band").applyInArrow(_search(percent), "a long, b long")
+        pairs = _apart(placed, points, percent, keep).groupBy("tree", "band", "cell").applyInArrow(_search(percent), "a long, b long")
         found = _linked(documents, pairs, points, levels, percent, keep)
         labels = _labelled(points, edges.union(found), keep).where("label <> set_id").withColumnRenamed("label", "group")
 
@@ -280,12 +303,32 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
         return staged(named.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce(alone, "doc_id").alias("component_id")), "near_copies")
 
 
+def _apart(placed: DataFrame, points: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """What the trees (``placed``: tree, set_id, label) that hold several labels have to search.
+
+    Points come once in the ``band`` of their size and once as a ``guest`` of the next; those of
+    a tree with several blocks also come once for each ``cell``, a pair of blocks.
+    """
+    trees = placed.groupBy("tree").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n")).where("a <> b")
+    rest = keep(placed.join(trees.select("tree", F.ceil(F.col("n") / BLOCK).alias("blocks")), "tree"))
+    named = F.slice(F.concat(F.array_sort(F.collect_list("tree")), F.array_repeat(F.lit((1 << 63) - 1), NAMED)), 1, NAMED)
+    band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("n_shingles")
+    asked = points.select("set_id", "n_shingles", "point", band.alias("band")).join(rest.groupBy("set_id").agg(named.alias("named")), "set_id")
+    rest = rest.join(asked, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+    pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("low"), F.greatest(k, "block").alias("high")))
+    rest = rest.withColumn("cell", F.explode(pair)).withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
+    return rest.withColumn("band", F.col("band") + F.col("guest").cast("int")).drop("blocks")
+
+
 def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` whose summed coordinate minima allow a link."""
-    left = points.select(F.col("set_id").alias("a"), F.col("point").alias("p"), F.col("n_shingles").alias("n"))
-    right = points.select(F.col("set_id").alias("b"), F.col("point").alias("q"), F.col("n_shingles").alias("m"))
+    """The ``pairs`` whose summed coordinate minima and differing parities allow a link."""
+    left = points.select(F.col("set_id").alias("a"), F.col("point").alias("p"), F.col("odd").alias("v"), F.col("n_shingles").alias("n"))
+    right = points.select(F.col("set_id").alias("b"), F.col("point").alias("q"), F.col("odd").alias("w"), F.col("n_shingles").alias("m"))
     shared = F.aggregate(F.zip_with("p", "q", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
-    return pairs.join(left, "a").join(right, "b").where((100 + percent) * shared >= percent * (F.col("n") + F.col("m"))).select("a", "b")
+    differ = F.aggregate(F.zip_with("v", "w", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    both = F.col("n") + F.col("m")
+    allowed = ((100 + percent) * shared >= percent * both) & ((100 + percent) * differ <= (100 - percent) * both)
+    return pairs.join(left, "a").join(right, "b").where(allowed).select("a", "b")
 
 
 def _labelled(points: DataFrame, edges: DataFrame, keep: Keep) -> DataFrame:
