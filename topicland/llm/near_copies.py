@@ -293,7 +293,13 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
             labels = _labelled(points, edges, keep)
         placed = trees.join(labels, "set_id")
         pairs = _apart(placed, points, percent, keep).groupBy("tree", "band", "cell").applyInArrow(_search(percent), "a long, b long")
-        found = _linked(documents, pairs, points, levels, percent, keep)
+        pairs = keep(_possible(pairs.distinct(), points, percent))
+        # One pair between any two groups first: most links join groups that another link has joined.
+        first = keep(_between(pairs, labels).groupBy("low", "high").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"))
+        edges = edges.union(_linked(documents, first, points, levels, percent, keep))
+        labels = _labelled(points, edges, keep)
+        tried = _between(pairs, labels).select("a", "b").join(first, ["a", "b"], "left_anti")
+        found = _linked(documents, tried, points, levels, percent, keep)
         labels = _labelled(points, edges.union(found), keep).where("label <> set_id").withColumnRenamed("label", "group")
 
         named = rows.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left")
@@ -304,20 +310,30 @@ def link(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def _apart(placed: DataFrame, points: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """What the trees (``placed``: tree, set_id, label) that hold several labels have to search.
+    """What the trees (``placed``: tree, set_id, label) have to search: bands that hold several labels.
 
     Points come once in the ``band`` of their size and once as a ``guest`` of the next; those of
-    a tree with several blocks also come once for each ``cell``, a pair of blocks.
+    a band with several blocks also come once for each ``cell``, a pair of blocks.
     """
-    trees = placed.groupBy("tree").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n")).where("a <> b")
-    rest = keep(placed.join(trees.select("tree", F.ceil(F.col("n") / BLOCK).alias("blocks")), "tree"))
-    named = F.slice(F.concat(F.array_sort(F.collect_list("tree")), F.array_repeat(F.lit((1 << 63) - 1), NAMED)), 1, NAMED)
     band = F.floor(F.log("n_shingles") / (math.log(100 / percent) + 1e-9)) if percent < 100 else F.col("n_shingles")
-    asked = points.select("set_id", "n_shingles", "point", band.alias("band")).join(rest.groupBy("set_id").agg(named.alias("named")), "set_id")
+    spread = placed.join(points.select("set_id", band.alias("band")), "set_id").withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
+    spread = keep(spread.withColumn("band", F.col("band") + F.col("guest").cast("int")))
+    bands = spread.groupBy("tree", "band").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.min("guest").alias("guests"), F.count("*").alias("n"))
+    bands = bands.where("a <> b and not guests").select("tree", "band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    rest = keep(spread.join(bands, ["tree", "band"]))
+
+    named = F.slice(F.concat(F.array_sort(F.collect_set("tree")), F.array_repeat(F.lit((1 << 63) - 1), NAMED)), 1, NAMED)
+    asked = points.select("set_id", "n_shingles", "point").join(rest.groupBy("set_id").agg(named.alias("named")), "set_id")
     rest = rest.join(asked, "set_id").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
     pair = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, "block").alias("low"), F.greatest(k, "block").alias("high")))
-    rest = rest.withColumn("cell", F.explode(pair)).withColumn("guest", F.explode(F.array(F.lit(False), F.lit(True))))
-    return rest.withColumn("band", F.col("band") + F.col("guest").cast("int")).drop("blocks")
+    return rest.withColumn("cell", F.explode(pair)).drop("blocks")
+
+
+def _between(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) of different labels, with these as ``low`` and ``high``."""
+    left, right = labels.toDF("a", "one"), labels.toDF("b", "other")
+    pairs = pairs.join(left, "a").join(right, "b").where("one <> other")
+    return pairs.select("a", "b", F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
 
 
 def _possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
