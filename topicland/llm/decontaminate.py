@@ -26,7 +26,7 @@ BITS = 64 // BLOCKS
 
 def _words(text: Column) -> Column:
     """Lower-case words: runs of letters and digits."""
-    return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _let(value: Column, use) -> Column:
@@ -82,7 +82,7 @@ def find_items(documents: DataFrame, benchmark: DataFrame, similarity: float = 0
     Items of fewer than five words have no shingle and can't be told from prose: they are not
     searched, nor are null texts and items. Repeated rows give one result.
     """
-    items = benchmark.select("item_id", F.filter(_words(F.col("text")), lambda w: w != "").alias("item")).distinct()
+    items = benchmark.select("item_id", _words(F.col("text")).alias("item")).distinct()
     items = items.where(F.size("item") >= SHINGLE).withColumn("shingles", _shingles(F.col("item")))
     items = items.select(
         "item_id", F.size("item").alias("length"), "shingles", _counted(F.col("shingles")).alias("counted"), _fingerprint(F.col("item")).alias("mark")
