@@ -44,21 +44,42 @@ def edited(text, *places):
     return " ".join(words)
 
 
-def test_near_copies_equal_brute_force(spark):
-    base = [prose(k, 80) for k in range(6)]
-    texts = [*ODD, *base, *base[:2], *[edited(b, k) for b in base[:4] for k in (0, 79, 40)], *[edited(base[0], 5, 60)] * 2, "word", base[5] + " " + base[4]]
+def near_copy_groups(texts):
+    """Number of shingles and smallest linked document of each text, from all pairs."""
     sets = {}
     for k, text in enumerate(texts):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[k] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
-    group = {k: k for k in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and sets[b]:
-                    group[a] = group[b] = min(group[a], group[b])
+    links = [(a, b) for a in sets for b in sets if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group, moved = {k: k for k in sets}, True
+    while moved:
+        before = dict(group)
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+        moved = before != group
+    return {k: (len(sets[k]), group[k]) for k in sets}
+
+
+def test_near_copies_equal_brute_force(spark):
+    base = [prose(k, 80) for k in range(6)]
+    texts = [*ODD, *base, *base[:2], *[edited(b, k) for b in base[:4] for k in (0, 79, 40)], *[edited(base[0], 5, 60)] * 2, "word", base[5] + " " + base[4]]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.link(documents(spark, texts)).collect()}
+    assert found == near_copy_groups(texts)
+
+
+@pytest.mark.parametrize("block", [near_copies.BLOCK, 3])
+def test_near_copies_that_drift_apart_are_linked_in_any_split(spark, monkeypatch, block):
+    """Each text is an edit of an earlier one, so that links are few and most pairs of a family just miss the limit."""
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    draw, texts = random.Random(5), []
+    for family in range(3):
+        own = [prose(family, 150)]
+        for _ in range(40):
+            own.append(edited(draw.choice(own[-6:]), *draw.sample(range(150), draw.randint(1, 4))))
+        texts += own
+    draw.shuffle(texts)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies.link(documents(spark, texts)).collect()}
-    assert found == {k: (len(sets[k]), group[k]) for k in sets}
+    assert found == near_copy_groups(texts)
 
 
 def test_repeated_passages_go_but_their_first_copy_stays(spark):
@@ -89,13 +110,13 @@ def test_joins_with_frequent_keys_equal_plain_ones(spark, how):
 
 def test_benchmark_items_are_found_whatever_their_case_and_punctuation(spark):
     items = [prose(k, n) for k, n in ((10, 14), (11, 36), (12, 60))] + [None, "", "too short"]
-    texts = [*ODD, prose(20, 200), prose(21, 9) + " " + items[0].upper() + ". " + prose(22, 50), items[1], prose(23, 30) + "\n" + edited(items[2], 30), edited(items[1], 8, 20)]
+    texts = [*ODD, prose(20, 200), prose(21, 9) + " " + items[0].upper() + ". " + prose(22, 50), items[1], prose(23, 30) + "\n" + edited(items[2], 30), edited(items[1], 8, 20), f' "{items[1]}"']
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     found = decontaminate.find_items(documents(spark, texts), bench).collect()
     n = len(ODD)
-    assert {(r.doc_id, r.item_id, r.start) for r in found} == {(n + 1, 0, 9), (n + 2, 1, 0), (n + 3, 2, 30)}
+    assert {(r.doc_id, r.item_id, r.start) for r in found} == {(n + 1, 0, 9), (n + 2, 1, 0), (n + 3, 2, 30), (n + 5, 1, 0)}
     left = decontaminate.drop_leaks(documents(spark, texts), bench)
-    assert {r.doc_id for r in left.collect()} == set(range(len(texts))) - {n + 1, n + 2, n + 3}
+    assert {r.doc_id for r in left.collect()} == set(range(len(texts))) - {n + 1, n + 2, n + 3, n + 5}
 
 
 def test_stages_tell_documents_with_null_or_equal_ids_apart(spark, tmp_path):
@@ -208,6 +229,9 @@ def test_secrets_are_scanned_once_for_each_text_and_rules(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == len({t or "" for t in texts})
     again = secret_scan.scan(docs.union(documents(spark, ["new"])), ledger)
     assert again.count() == len(texts) + 1 and spark.read.parquet(ledger).count() == len({t or "" for t in texts}) + 1
+    same = docs.where("doc_id = 8").crossJoin(spark.range(50)).drop("id")
+    assert {len(r.findings) for r in secret_scan.scan(same, f"{tmp_path}/same").collect()} == {1}
+    assert spark.read.parquet(f"{tmp_path}/same").count() == 1
 
 
 def test_licenses_report_coverage_and_place(spark):

@@ -58,10 +58,15 @@ def _scan(rules: dict):
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches):
+        done = set()
         for batch in batches:
             for part, texts in hashing.parts(batch, "text"):
-                found = [find(text.as_py(), rules) for text in texts]
-                yield pa.record_batch([part.column("blob"), pa.array(found, kind)], ["blob", "findings"])
+                found = {}
+                for blob, text in zip(part.column("blob").to_pylist(), texts):
+                    if blob not in done:  # equal rows come to the same task
+                        done.add(blob)
+                        found[blob] = find(text.as_py(), rules)
+                yield pa.record_batch([pa.array(found.keys(), pa.binary()), pa.array(found.values(), kind)], ["blob", "findings"])
 
     return scan
 
@@ -71,7 +76,7 @@ def scan(documents: DataFrame, ledger: str, rules: dict = RULES) -> DataFrame:
 
     ``ledger`` is a folder in shared storage, made by the first scan. A null text counts as
     empty. Rows may repeat, and one id may have several versions: each row gets the findings of
-    its own text.
+    its own text. Rows that are equal are scanned once.
     """
     spark, version = documents.sparkSession, rules_version(rules)
     text = F.coalesce("text", F.lit(""))
@@ -87,7 +92,7 @@ def scan(documents: DataFrame, ledger: str, rules: dict = RULES) -> DataFrame:
     )
     found = new.select("blob", "text").mapInArrow(_scan(rules), f"blob binary, findings {FINDINGS}")
     found.withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
-    # Two identical rows, or an interrupted scan, may have logged a text twice.
+    # An interrupted scan, or equal rows that a skewed join dealt to several tasks, may have logged a text twice.
     findings = (
         seen.parquet(ledger)
         .where((F.col("rules") == version) & (F.size("findings") > 0))
