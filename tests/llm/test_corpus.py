@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -82,6 +83,23 @@ def test_near_copies_that_drift_apart_are_linked_in_any_split(spark, monkeypatch
     assert found == near_copy_groups(texts)
 
 
+def test_outlines_keep_every_link_and_refute_sets_that_differ(spark):
+    draw, sets, pairs = random.Random(3), [], []
+    for size in (1, 7, 60, 511, 513, 3000):  # outlines double in length between 511 and 513, also within a pair
+        for other, common in ((size, 1), (size + 3, 0.95), (size, 0.5)):
+            a = {draw.getrandbits(58) for _ in range(size)}
+            b = {*draw.sample(sorted(a), int(common * size)), *(draw.getrandbits(58) for _ in range(other - int(common * size)))}
+            pairs.append((len(sets), len(sets) + 1, len(a & b) / len(a | b)))
+            sets += [np.array(sorted(x), np.uint64) for x in (a, b)]
+    rows = [(k, near_copies._outline(x).tolist(), x.view(np.int64).tolist()) for k, x in enumerate(sets)]
+    rows = spark.createDataFrame(rows, "set_id long, outline array<long>, shingles array<long>")
+    asked = spark.createDataFrame([p[:2] for p in pairs], "a long, b long")
+    left = {tuple(r) for r in near_copies._alike(asked, rows, 80).collect()}
+    assert {(a, b) for a, b, alike in pairs if alike >= 0.8} <= left
+    assert not left & {(a, b) for a, b, alike in pairs if alike < 0.4 and len(sets[a]) > 50}
+    assert all(8 * len(near_copies._outline(x)) <= len(x) for x in sets if len(x) > 50)
+
+
 def test_repeated_passages_go_but_their_first_copy_stays(spark):
     passage, other = prose(1, 60), prose(2, 30) + "\n" + prose(3, 30)
     texts = [*ODD, f"x\n{passage}\ny", f"z\n\n{passage}", other, f"{other}\nend", prose(3, 30)]

@@ -28,7 +28,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicland.llm import hashing
@@ -100,10 +100,15 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(hashing.mix(np.array([mixed.sum(dtype=np.uint64) ^ hashing.mix(mixed + np.uint64(1)).sum(dtype=np.uint64)]))[0].view(np.int64))
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
+def _parities(shingles: np.ndarray, groups: int = PARITIES) -> np.ndarray:
     """A bit for each fine group: two sets differ in at least as many shingles as in bits."""
-    finer = (shingles // np.uint64(GROUPS) % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits((np.bincount(finer, minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+    finer = (shingles // np.uint64(GROUPS) % np.uint64(groups)).astype(np.int64)
+    return np.packbits((np.bincount(finer, minlength=groups) & 1).astype(np.uint8)).view(np.int64)
+
+
+def _outline(shingles: np.ndarray) -> np.ndarray:
+    """Parities of four to eight groups a shingle, in a power of two of them: a small part of the set's size."""
+    return _parities(shingles, max(64, 1 << (4 * len(shingles) - 1).bit_length()))
 
 
 def _sketches(levels: np.ndarray, percent: int):
@@ -142,9 +147,10 @@ def _sets(levels: np.ndarray):
                 hashes, begin, end = _row_shingles(texts)
                 found = [_set(hashes[low:high], levels).view(np.int64) for low, high in zip(begin, end)]
                 check = [_set_id(x.view(np.uint64)) for x in found]
+                outlines = pa.array([_outline(x.view(np.uint64)) for x in found], pa.list_(pa.int64()))
                 yield pa.record_batch(
-                    [part.column("set_id"), pa.array(check, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
-                    ["set_id", "check", "shingles"],
+                    [part.column("set_id"), pa.array(check, pa.int64()), outlines, pa.array(found, pa.list_(pa.int64()))],
+                    ["set_id", "check", "outline", "shingles"],
                 )
 
     return sets
@@ -219,7 +225,8 @@ def _search(percent: int):
 def _linked(documents: DataFrame, pairs: DataFrame, points: DataFrame, levels: np.ndarray, percent: int, keep: Keep) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose sets are similar enough.
 
-    Whole sets are made only for pairs that their points leave in question.
+    Whole sets are made only for pairs that their points leave in question, and meet only if their
+    outlines, a sixteenth to an eighth of their size, allow a link too.
     """
     with scratch(documents.sparkSession, "near_copies") as brief:
         pairs = brief(_possible(pairs.distinct(), points, percent))
@@ -227,15 +234,34 @@ def _linked(documents: DataFrame, pairs: DataFrame, points: DataFrame, levels: n
         ids = brief(asked.join(points, "set_id").select("set_id", F.col("doc_id").alias("id")))
         ids = F.broadcast(ids) if ids.count() <= SMALL else ids
         texts = documents.select("doc_id", "text").join(ids, F.col("doc_id").eqNullSafe(F.col("id"))).select("set_id", "text")
-        sets = texts.mapInArrow(_sets(levels), "set_id long, check long, shingles array<long>").where("set_id = check")
-        sets = brief(sets.select("set_id", "shingles"))  # a row may repeat; so may its pairs
+        sets = texts.mapInArrow(_sets(levels), "set_id long, check long, outline array<long>, shingles array<long>")
+        sets = brief(sets.where("set_id = check").drop("check"))  # a row may repeat; so may its pairs
+        pairs = brief(_alike(pairs, sets, percent))
         left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
-        right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
+        right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")).join(pairs.select("b").distinct(), "b", "left_semi")
         shared = F.size(F.array_intersect("x", "y"))
         both = F.size("x") + F.size("y") - shared
         return keep(pairs.join(left, "a").join(right, "b").where(100 * shared >= percent * both).select("a", "b").distinct())
 
 
+def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose outlines differ in few enough places for a link.
+
+    An outline twice as long as the other is folded in half, which gives the parities of half as many groups.
+    """
+    left = sets.select(F.col("set_id").alias("a"), F.col("outline").alias("v"), F.size("shingles").alias("n"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("outline").alias("w"), F.size("shingles").alias("m"))
+    either, size = lambda x, y: x.bitwiseXOR(y), F.least(F.size("v"), F.size("w"))
+
+    def fitted(outline: str) -> Column:
+        halves = F.slice(outline, F.lit(1), size), F.slice(outline, size + 1, size)
+        return F.when(F.size(outline) == size, F.col(outline)).when(F.size(outline) == 2 * size, F.zip_with(*halves, either))
+
+    differ = F.aggregate(F.zip_with(fitted("v"), fitted("w"), either), F.lit(0), lambda total, x: total + F.bit_count(x))
+    allowed = (100 + percent) * F.coalesce(differ, F.lit(0)) <= (100 - percent) * (F.col("n") + F.col("m"))
+    return pairs.join(left, "a").join(right, "b").where(allowed).select("a", "b").distinct()
+
+
 def components(edges: DataFrame, keep: Keep) -> DataFrame:
     """``node`` and ``label`` (the smallest node it is connected with) of all nodes in ``edges`` (a, b)."""
     with scratch(edges.sparkSession, "components") as brief:
