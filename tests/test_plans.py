@@ -6,8 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from topicland.operators import records, sequence
-from topicland.plans import jobs, pipeline, reports
-from topicland.sources import topic
+from topicland.plans import jobs, name_history, pipeline, reports
+from topicland.sources import tables, topic
 
 
 def _plan(df):
@@ -21,6 +21,31 @@ def test_good_rows_parse_each_message_once(spark, small_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_round_trip_compares_each_record_where_it_is(spark, small_dir):
+    plan = _plan(jobs.encode_decode_roundtrip(spark, small_dir))
+    assert plan.count("parseJson") == 2 and "Join" not in plan
+
+
+def test_merges_decode_the_topic_once(spark, small_dir, monkeypatch):
+    read, merged = [], []
+    insert = tables.merge_insert_only
+
+    def noted(spark, rows, *args, **kw):
+        merged.append(_plan(rows).count("parseJson"))
+        return insert(spark, rows, *args, **kw)
+
+    monkeypatch.setattr(tables, "merge_insert_only", noted)
+    for job in (jobs.idempotent_offset_merge, jobs.latest_per_name_upsert):
+        read.append(job(spark, small_dir).count())
+    assert merged == [0] * 4 and all(read)
+
+
+def test_history_moves_the_messages_of_a_name_once(spark):
+    rows = spark.createDataFrame([], name_history.MESSAGES_SCHEMA)
+    plan = _plan(name_history.versions_by_name(rows.repartition(3).where("name > 'a'")))
+    assert plan.count("hashpartitioning(name") == plan.count("hashpartitioning(") == 1
+
+
 def test_load_rows_carry_no_raw_value_for_good_messages(spark, small_dir):
     target = jobs.load_target(spark, small_dir, "/unused", jobs.LANDING)
     prepared = pipeline.prepare(jobs.read_messages(spark, small_dir), target)
