@@ -142,6 +142,17 @@ def test_name_history_equals_brute_force_in_any_split(spark, tmp_path):
         assert set(found) == _history(rows) and len(found) == len(set(found))
 
 
+def test_very_frequent_names_have_the_same_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(name_history, "MANY", 30)
+    draw = random.Random(4)
+    rows = [("t", o % 2, o, T0 + timedelta(minutes=draw.randrange(50)), draw.choice("hhhhab"), draw.choice(["x", None]), None) for o in range(90)]
+    df = spark.createDataFrame(rows, name_history.MESSAGES_SCHEMA)
+    for batch, part in enumerate((df.where("offset % 2 = 0"), df)):
+        name_history.merge(part, f"{tmp_path}/h", "merge", batch)
+    found = [tuple(r) for r in tables.read_table(spark, f"{tmp_path}/h").collect()]
+    assert set(found) == _history(rows) and len(found) == len(set(found))
+
+
 def test_an_interrupted_merge_is_completed_by_its_repetition(spark, tmp_path, monkeypatch):
     rows = [("t", 0, o, T0 + timedelta(minutes=o), "n", str(o // 2), None) for o in range(6)]
     df = spark.createDataFrame(rows, name_history.MESSAGES_SCHEMA)
