@@ -49,6 +49,16 @@ def test_a_range_over_many_blocks_holds_its_offsets(spark):
     assert sorted(r.offset for r in sequence.outside_ranges(asked, ranges).collect()) == [9, (1 << 40) + 1]
 
 
+def test_messages_and_ranges_meet_without_comparing_every_pair(spark):
+    offsets = spark.range(1 << 17).select(F.lit("a").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
+    even = offsets.where("offset % 2 = 0").select("topic", "partition", F.col("offset").alias("first_offset"), F.col("offset").alias("last_offset"))
+    found = sequence.outside_ranges(offsets, even, bucket=1 << 15)
+    assert found.agg(F.count("*"), F.sum(F.col("offset") % 2)).first()[:] == (1 << 16, 1 << 16)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    lookup = [line for line in plan.splitlines() if "Join LeftAnti" in line]
+    assert lookup and not any("<=" in line or ">=" in line for line in lookup)  # a hash or merge join on offsets
+
+
 @pytest.fixture
 def stream(spark, tmp_path):
     """A load of three micro-batches; the last one holds copies, a rejected message and a gap's missing offset."""
