@@ -174,8 +174,21 @@ def fit(
 
 
 def train(documents: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 6000, max_chars: int = 50_000) -> ToxicityModel:
-    """Fit a model on at most ``rows`` documents of ``labels``, each of up to ``max_chars``."""
-    return fit(samples.labelled_texts(documents, labels, label, rows, max_chars))
+    """Fit a model on at most ``rows`` documents of ``labels``, each of up to ``max_chars``.
+
+    One task fits it, as that takes many times the sample's memory; only the weights reach the driver.
+    """
+    schema = pa.schema([("text", pa.string()), ("label", pa.int32())])
+
+    def learn(batches):
+        model = fit(pa.Table.from_batches(batches, schema))
+        yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.bias])], ["weights", "bias"])
+
+    sample = samples.labelled(documents, labels, label, rows, max_chars).repartition(1).sortWithinPartitions("doc_id")
+    found = sample.select("text", "label").mapInArrow(learn, "weights binary, bias double").collect()
+    if not found:  # no rows, no task
+        return fit(schema.empty_table())
+    return ToxicityModel(np.frombuffer(found[0]["weights"], np.float32), found[0]["bias"])
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
