@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -22,7 +23,7 @@ from topicland.llm import (
     token_counts,
     toxicity,
 )
-from topicland.llm.storage import spread_join
+from topicland.llm.storage import DROP_SHUFFLES, spread_join, staged
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, key string"
 ODD = [None, "", " \n\t ", "word", "one two three four", "É é ß 　 x", "a" * 70_000, "same words here\n" * 400]
@@ -126,6 +127,22 @@ def test_joins_with_frequent_keys_equal_plain_ones(spark, how):
     assert sorted(got) == sorted(rows.join(found.drop("n"), "key", how).collect())
 
 
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name}
+
+    before, setting = shuffles(), spark.conf.get(DROP_SHUFFLES, None)
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    written = staged(rows, "tests")
+    for _ in range(50):  # files go shortly after the query
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before
+    assert written.count() == 7 and spark.conf.get(DROP_SHUFFLES, None) == setting
+
+
 def test_benchmark_items_are_found_whatever_their_case_and_punctuation(spark):
     items = [prose(k, n) for k, n in ((10, 14), (11, 36), (12, 60))] + [None, "", "too short"]
     texts = [*ODD, prose(20, 200), prose(21, 9) + " " + items[0].upper() + ". " + prose(22, 50), items[1], prose(23, 30) + "\n" + edited(items[2], 30), edited(items[1], 8, 20), f' "{items[1]}"']
@@ -290,6 +307,17 @@ def test_classifiers_learn_and_score_odd_texts(spark):
         assert module.fit(train.slice(0, 0)).bias == 0
 
 
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    texts = [prose(k, 20) + (" dreadful" if k % 3 == 0 else " fine") for k in range(60)]
+    labels = [int(k % 3 == 0) for k in range(60)]
+    marks = spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int")
+    here = toxicity.fit(pa.table({"text": texts, "label": labels}))
+    monkeypatch.setattr(type(marks), "toArrow", None)  # the sample must not come to the driver
+    model = toxicity.train(documents(spark, texts), marks)
+    assert np.array_equal(model.weights, here.weights) and model.bias == here.bias
+    assert toxicity.train(documents(spark, []), marks).bias == 0
+
+
 def test_neutral_mentions_of_groups_stay_clean():
     # Insults in the sample always go with one group's name, as biased labels do.
     texts = [prose(k, 12) + (" muslims rubbish" if k % 2 else " today") for k in range(300)]
