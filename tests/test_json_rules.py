@@ -8,8 +8,10 @@ from hypothesis import strategies as st
 
 import brute_force_rules as R
 from messages_util import messages_df
+from topicland.functions import json_rules
 from topicland.operators import records
 from topicland.plans import reports
+from topicland.schemas import KEPT_FIELDS, RECORD
 
 # A message with every field, made up for the test.
 FULL = (
@@ -222,3 +224,18 @@ def test_decode_undoes_encode(spark, generated):
     for row, expected in zip(rows, generated):
         got = row.asDict(recursive=True)
         assert {k: got[k] for k in expected} == expected
+
+
+def test_kept_texts_are_those_of_the_whole_record(spark, classified):
+    kept = records.classify(messages_df(spark, [v for v, _ in CASES]), fields=KEPT_FIELDS).orderBy("offset")
+    assert kept.collect() == [tuple(row[c] for c in kept.columns) for row in classified]
+
+
+def test_messages_as_declared_are_known_by_the_kind_of_the_whole(spark):
+    known = {FULL: True, "{}": True, '{"ase_internal":{"schemaVersion":2147483647,"errors":[]},"name":null}': True}
+    known |= {text: False for text, verdict in CASES if verdict != "ok" and text}
+    known |= {text: False for text in ('{"name":12}', '{"ase_internal":{"valid":"true"}}', '{"name: STRING, planet":"a"}')}
+    df = spark.createDataFrame(list(known.items()), "text string, expected boolean")
+    json_rules.enable_last_key_wins(spark)
+    df = df.withColumn("known", json_rules.is_as_declared(json_rules.parse(df.text), RECORD))
+    assert df.where("known is distinct from expected").collect() == []
